@@ -33,7 +33,7 @@ FIRST_DATA_LINE = 3
 
 def lines_of_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """``file_url, line_no, line`` of text files (each file read whole, split on newlines)."""
-    files = spark.read.option("wholetext", "true").text(paths)
+    files = spark.read.text(paths, wholetext=True)
     return (files.select(F.col("_metadata.file_path").alias("file_url"),
                          F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("line_no", "line"))
             .select("file_url", F.col("line_no").cast("long"), "line"))

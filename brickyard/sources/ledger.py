@@ -66,12 +66,16 @@ class Ledger:
         known = self.keys(source).withColumnRenamed("partition_key", key)
         return candidates.join(known, key, "left_anti")
 
-    def record(self, keys: DataFrame, source: str) -> None:
-        """Register keys not yet registered for ``source``."""
-        new = (keys.select("partition_key").where(F.col("partition_key").isNotNull()).distinct()
-               .join(self.keys(source), "partition_key", "left_anti")
-               .withColumn("source", F.lit(source)))
-        self._append(new, "add")
+    def record(self, keys: DataFrame, source: str, known_new: bool = False) -> None:
+        """Register keys not yet registered for ``source``.
+
+        ``known_new`` skips the check against the registry, for keys the
+        caller has just found unseen.
+        """
+        new = keys.select("partition_key").where(F.col("partition_key").isNotNull()).distinct()
+        if not known_new:
+            new = new.join(self.keys(source), "partition_key", "left_anti")
+        self._append(new.withColumn("source", F.lit(source)), "add")
 
     def apply_diff(self, diff: DataFrame, source: str) -> None:
         """Apply ``partition_key, action`` rows ('add' / 'remove') to one source's keys.

@@ -86,9 +86,13 @@ def incremental_manifest(spark: SparkSession, listing_dir: str, out_root: str, c
                  .agg(F.min_by(F.struct("file_path", "last_modified", "file_size"),
                                F.struct("last_modified", "file_path")).alias("d"))
                  .select(F.col("partition_name").alias("partition_key"), "d.*"))
-        new = ledger.unseen(first, "cm_raw_files").checkpoint(eager=True)
+        # A trigger carries at most a few listed files, so its new keys are few.
+        rows = ledger.unseen(first, "cm_raw_files").collect()
+        if not rows:
+            return
+        new = spark.createDataFrame(rows, first.schema)
         new.write.mode("append").parquet(out_root)
-        ledger.record(new, "cm_raw_files")
+        ledger.record(new, "cm_raw_files", known_new=True)
 
     return run_to_completion(stream, process, checkpoint, available_now)
 
@@ -133,7 +137,8 @@ def classify_file_stream(spark: SparkSession, watch_dir: str, models: dict, lemm
         wide = wide_predictions(scored, models, ["file_name", "line_no"]).select(
             "file_name", "line_no", "subset", "Category", "Class", "Type", F.lit(CCT_VERSION).alias("cct_version"))
         ST.write_partitions(wide, table_root, "file_name", sort_cols=["line_no", "subset"])
-        ledger.record(spark.createDataFrame([(k,) for _, k in new], "partition_key string"), "cct_files")
+        ledger.record(spark.createDataFrame([(k,) for _, k in new], "partition_key string"), "cct_files",
+                      known_new=True)
 
     return run_to_completion(watch_files(spark, watch_dir, max_files), process, checkpoint, available_now)
 

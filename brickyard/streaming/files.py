@@ -89,7 +89,7 @@ def permit_file_stream(spark: SparkSession, watch_dir: str, store_root: str, che
         if not new:
             return
         files = spark.createDataFrame([(p,) for p, _ in new], "path string")
-        ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files)
+        ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files, keys_are_new=True)
 
     return run_to_completion(watch_files(spark, watch_dir, max_files), process, checkpoint, available_now)
 
@@ -108,9 +108,9 @@ def survey_file_stream(spark: SparkSession, watch_dir: str, store_root: str, che
             return
         long_rows = S.long_survey(S.lines_of_files(spark, [p for p, _ in new]))
         ST.write_partitions(long_rows, table_root, "partition_key", sort_cols=["line_no"])
-        keys = spark.createDataFrame([(k,) for _, k in new], "partition_key string")
-        ledger.record(keys.join(long_rows.select("partition_key").distinct(), "partition_key", "left_semi"),
-                      "survey_releases")
+        stored = set(ST.partition_values(spark, table_root, "partition_key"))
+        keys = spark.createDataFrame([(k,) for _, k in new if k in stored], "partition_key string")
+        ledger.record(keys, "survey_releases", known_new=True)
 
     return run_to_completion(watch_files(spark, watch_dir, max_files), process, checkpoint, available_now)
 
@@ -126,7 +126,8 @@ def code_file_stream(spark: SparkSession, watch_dir: str, store_root: str, check
         if not new:
             return
         ingest_code_files(spark, [p for p, _ in new], store_root)
-        ledger.record(spark.createDataFrame([(k,) for _, k in new], "partition_key string"), "cousub_fips")
+        ledger.record(spark.createDataFrame([(k,) for _, k in new], "partition_key string"), "cousub_fips",
+                      known_new=True)
 
     return run_to_completion(watch_files(spark, watch_dir, max_files), process, checkpoint, available_now)
 
