@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard import sqlparts as Q
 from brickyard.functions import names as N
 from brickyard.functions.cells import file_name_of
 from brickyard.operators import catalog as C
@@ -145,3 +146,143 @@ def failed_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = load_table(spark, tables_dir, "transfer_log")
     return log.where(F.col("returncode") != 0).select(
         "run_id", "started_at", "returncode", "error", N.redact_credentials("stderr").alias("stderr_clean"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the input tables as views.
+
+_NAMES = f"(SELECT DISTINCT {Q.file_name('path')} AS file_name FROM drop_listing)"
+
+CANONICAL_NAME_SQL = f"SELECT file_name, {Q.canonical_name('file_name')} AS canonical FROM {_NAMES}"
+
+SANITIZE_KEY_SQL = f"""
+SELECT file_name, left(regexp_replace(regexp_replace(regexp_replace(file_name, '[<>:"/\\\\|?*;=]', '_', 'g'),
+                                                     '\\s+', '_', 'g'), '^[ ._]+|[ ._]+$', '', 'g'), 255) AS safe_key
+FROM {_NAMES}"""
+
+FILTER_FILES_SQL = f"""
+SELECT DISTINCT path AS file_path, {Q.file_name('path')} AS file_name,
+       regexp_matches({Q.file_name('path')}, '(?i)^(?:{C.PERMIT_FILE_PATTERN})') AS kept
+FROM drop_listing"""
+
+CLASSIFY_RELEASES_SQL = f"""
+SELECT file_name, CASE
+    WHEN regexp_full_match(file_name, 'acme-wk-\\d{{4}}-\\d+\\.csv') THEN 'permits'
+    WHEN regexp_full_match(file_name, 'acme-wk-permit-imputations-\\d{{4}}-\\d+\\.csv') THEN 'imputations'
+    WHEN regexp_full_match(file_name, 'acme-wk_issued-dates-\\d{{4}}-\\d{{2}}-\\d{{2}}\\.csv') THEN 'issued_dates'
+    END AS kind
+FROM {_NAMES}
+WHERE regexp_full_match(file_name, 'acme-wk-\\d{{4}}-\\d+\\.csv|acme-wk-permit-imputations-\\d{{4}}-\\d+\\.csv|acme-wk_issued-dates-\\d{{4}}-\\d{{2}}-\\d{{2}}\\.csv')"""
+
+_MANIFEST = f"""
+    manifest AS (
+        SELECT DISTINCT {Q.canonical_name(Q.file_name('path'))} AS partition_name, path AS file_path,
+               modification_time AS last_modified, length AS file_size
+        FROM drop_listing
+        WHERE length > 0 AND NOT starts_with({Q.file_name('path')}, '_')
+          AND NOT starts_with({Q.file_name('path')}, '.')),
+    candidates AS (
+        SELECT * FROM manifest
+        WHERE regexp_matches({Q.file_name('file_path')}, '(?i)^(?:{C.PERMIT_FILE_PATTERN})')
+          AND partition_name IS NOT NULL),
+    known AS (SELECT partition_key FROM partition_ledger WHERE source = 'cm_raw_files')"""
+
+LIST_FILES_SQL = f"WITH {_MANIFEST} SELECT * FROM manifest"
+
+NEW_PARTITIONS_SQL = f"""
+WITH {_MANIFEST}
+SELECT DISTINCT partition_name AS partition_key FROM candidates
+WHERE partition_name NOT IN (SELECT partition_key FROM known)"""
+
+NEXT_BATCH_SQL = f"""
+WITH {_MANIFEST},
+    new_files AS (
+        SELECT {Q.folder('file_path')} AS folder, file_path, {Q.file_name('file_path')} AS file_name, partition_name
+        FROM candidates WHERE partition_name NOT IN (SELECT partition_key FROM known)),
+    ranked AS (
+        SELECT *, CAST(row_number() OVER (PARTITION BY folder ORDER BY file_name COLLATE "C", file_path COLLATE "C")
+                       AS INTEGER) AS batch_rank
+        FROM new_files)
+SELECT * FROM ranked WHERE batch_rank <= 4"""
+
+SYNC_PARTITIONS_SQL = f"""
+WITH {_MANIFEST},
+    wanted AS (SELECT DISTINCT partition_name AS partition_key FROM candidates),
+    existing AS (SELECT DISTINCT partition_key FROM known)
+SELECT partition_key, 'add' AS action FROM wanted WHERE partition_key NOT IN (SELECT partition_key FROM existing)
+UNION ALL
+SELECT partition_key, 'remove' AS action FROM existing WHERE partition_key NOT IN (SELECT partition_key FROM wanted)"""
+
+REDELIVERED_FILES_SQL = f"""
+WITH {_MANIFEST}
+SELECT partition_name AS partition_key, count(DISTINCT file_path) AS deliveries,
+       min(last_modified) AS first_seen, max(last_modified) AS last_seen,
+       list_sort(list_distinct(list(file_size))) AS sizes
+FROM candidates GROUP BY partition_name HAVING count(DISTINCT file_path) >= 2"""
+
+FILE_DATE_SQL = """
+WITH k AS (SELECT DISTINCT partition_key FROM partition_ledger),
+    p AS (SELECT partition_key,
+                 regexp_extract(partition_key, '(\\d{4}_\\d{2}_\\d{2})', 1) AS full_date,
+                 TRY_CAST(regexp_extract(partition_key, '(\\d{4})_(\\d{2})', 1) AS INTEGER) AS y,
+                 TRY_CAST(regexp_extract(partition_key, '(\\d{4})_(\\d{2})', 2) AS INTEGER) AS w
+          FROM k)
+SELECT partition_key, CASE
+    WHEN full_date <> '' THEN CAST(try_strptime(full_date, '%Y_%m_%d') AS DATE)
+    WHEN y IS NULL THEN NULL
+    WHEN w = 0 THEN CAST(make_date(y, 1, 1) - (isodow(make_date(y, 1, 1)) - 1) * INTERVAL 1 DAY AS DATE)
+    WHEN w <= 53 THEN CAST(make_date(y, 1, 1) + ((8 - isodow(make_date(y, 1, 1))) % 7) * INTERVAL 1 DAY
+                           + (w - 1) * INTERVAL 7 DAY AS DATE)
+    END AS file_date
+FROM p"""
+
+REDACT_CREDENTIALS_SQL = """
+SELECT run_id,
+       CASE WHEN stdout IS NULL OR stdout = '' THEN 'No output'
+            ELSE regexp_replace(stdout, 'Authorization: Basic [A-Za-z0-9+/=]+', 'Authorization: Basic ***REDACTED***', 'g')
+       END AS stdout_clean,
+       CASE WHEN stderr IS NULL OR stderr = '' THEN 'No output'
+            ELSE regexp_replace(stderr, 'Authorization: Basic [A-Za-z0-9+/=]+', 'Authorization: Basic ***REDACTED***', 'g')
+       END AS stderr_clean
+FROM transfer_log"""
+
+FAILED_TRANSFERS_SQL = """
+SELECT run_id, started_at, returncode, error,
+       CASE WHEN stderr IS NULL OR stderr = '' THEN 'No output'
+            ELSE regexp_replace(stderr, 'Authorization: Basic [A-Za-z0-9+/=]+', 'Authorization: Basic ***REDACTED***', 'g')
+       END AS stderr_clean
+FROM transfer_log WHERE returncode <> 0"""
+
+PARSE_LISTING_SQL = f"WITH {Q.listing_entries()} SELECT url, type, filename, file_url, last_modified, size FROM entries"
+
+SPLIT_LISTING_SQL = f"""
+WITH {Q.listing_entries()}
+SELECT url, filename, CASE WHEN trim(size) = '-' THEN 'folder' ELSE 'file' END AS kind FROM entries"""
+
+PARSE_FILENAME_SQL = f"""
+WITH {Q.listing_entries()},
+    n AS (SELECT DISTINCT filename, replace(filename, '.txt', '') AS s FROM entries WHERE trim(size) <> '-')
+SELECT filename, s[1:2] AS region, CASE WHEN length(s) > 3 THEN s[3:length(s)-1] ELSE '' END AS period,
+       CASE WHEN length(s) > 0 THEN s[length(s):length(s)] ELSE '' END AS kind
+FROM n"""
+
+_TREE = f"""
+    {Q.listing_entries()},
+    pages(url, depth) AS (
+        SELECT '{SURVEY_ROOT_URL}', 0
+        UNION ALL
+        SELECT e.file_url, p.depth + 1 FROM entries e JOIN pages p ON e.url = p.url
+        WHERE trim(e.size) = '-' AND e.file_url IN (SELECT url FROM index_pages) AND p.depth < 32),
+    reached AS (SELECT url, min(depth) AS depth FROM pages GROUP BY url),
+    tree AS (
+        SELECT e.url AS parent_url, e.file_url, e.filename, CAST(r.depth AS INTEGER) AS depth
+        FROM entries e JOIN reached r ON e.url = r.url WHERE trim(e.size) <> '-')"""
+
+FLATTEN_TREE_SQL = f"WITH RECURSIVE {_TREE} SELECT * FROM tree"
+
+SURVEY_RELEASE_CATALOG_SQL = f"""
+WITH RECURSIVE {_TREE},
+    f AS (SELECT file_url, replace(filename, '.txt', '') AS s FROM tree
+          WHERE regexp_full_match(filename, '[a-z]{{2}}\\d{{4}}[a-z]\\.txt'))
+SELECT s[1:2] AS region, s[length(s):length(s)] AS kind, count(DISTINCT file_url) AS files,
+       min(s[3:length(s)-1]) AS first_period, max(s[3:length(s)-1]) AS last_period
+FROM f GROUP BY 1, 2"""

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard import sqlparts as Q
 from brickyard.functions import text as TX
 from brickyard.operators import stats
 from brickyard.session import scratch_path
@@ -203,3 +204,44 @@ def subset_agreement_report(spark: SparkSession, tables_dir: str, models_root: s
     n_pairs = cells.groupBy("feature").agg(F.sum("count").alias("n_pairs"))
     return report.join(n_pairs, "feature").select("feature", "n_pairs", "statistic", "p_value", "dof",
                                                   "significant")
+
+
+# Reference SQL (DuckDB) of the jobs above, over the input tables as views.
+
+TRAINING_SUBSET_SQL = """
+SELECT DESCRIPTION_processed, Class FROM training_rows
+WHERE lower(CM_Juris_Name) = 'chicago' AND DESCRIPTION_processed IS NOT NULL AND Class IS NOT NULL"""
+
+TFIDF_SQL = """
+WITH d AS (SELECT row_number() OVER () AS doc, lower(DESCRIPTION_processed) AS t
+           FROM training_rows WHERE DESCRIPTION_processed IS NOT NULL),
+    n AS (SELECT count(*) AS n FROM d),
+    terms AS (SELECT DISTINCT doc, unnest(regexp_extract_all(t, '[\\p{L}\\p{N}_]{2,}')) AS term FROM d)
+SELECT term, count(*) AS doc_freq, ln((1 + n.n) / (1 + count(*))) + 1 AS idf
+FROM terms, n GROUP BY term, n.n"""
+
+LEMMATIZE_SQL = """
+WITH w AS (SELECT DISTINCT unnest(regexp_split_to_array(DESCRIPTION_processed, '\\s+')) AS token
+           FROM training_rows WHERE DESCRIPTION_processed IS NOT NULL)
+SELECT w.token, COALESCE(l.lemma, w.token) AS lemma FROM w LEFT JOIN lemma_dict l ON w.token = l.token
+WHERE w.token <> ''"""
+
+COMBINE_DESCRIPTION_SQL = f"""
+SELECT file_name, line_no, {Q.blank('EXTRACTED_DESCRIPTION')} || ' ' || {Q.blank('PMT_DESCRP')} AS comb_desc
+FROM permit_rows"""
+
+_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in TX.ENGLISH_STOP_WORDS) + "]"
+
+CLEAN_TEXT_SQL = f"""
+WITH m AS (SELECT map(list(token), list(lemma)) AS lemmas FROM lemma_dict),
+    t AS (SELECT file_name, line_no,
+                 regexp_replace(lower({Q.blank('EXTRACTED_DESCRIPTION')} || ' ' || {Q.blank('PMT_DESCRP')}),
+                                '[^\\p{{L}}\\p{{N}}_\\s]', ' ', 'g') AS s
+          FROM permit_rows),
+    w AS (SELECT file_name, line_no,
+                 list_filter(regexp_split_to_array(s, '\\s+'), lambda x: x <> '' AND NOT list_contains({_STOP_LIST}, x))
+                 AS words
+          FROM t)
+SELECT file_name, line_no,
+       array_to_string(list_transform(words, lambda x: COALESCE(m.lemmas[x], x)), ' ') AS clean
+FROM w, m"""

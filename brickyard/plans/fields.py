@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brickyard import sqlparts as Q
 from brickyard.functions import fields as rules
 from brickyard.operators import versions as V
 from brickyard.session import scratch_path
@@ -156,3 +157,45 @@ def combination_key_sync(spark: SparkSession, tables_dir: str, store_root: str |
     diff = key_diff(wanted, ledger.keys("model_combinations")).checkpoint(eager=True)
     ledger.apply_diff(diff, "model_combinations")
     return diff
+
+
+# Reference SQL (DuckDB) of the jobs above, over the input tables as views.
+
+PERMIT_MONTH_SQL = f"SELECT file_name, line_no, {Q.permit_month()} AS permit_month FROM permit_rows"
+
+UNIT_GROUP_SQL = f"SELECT file_name, line_no, {Q.unit_group()} AS unit_group FROM permit_rows"
+
+JURISDICTION_SQL = f"SELECT file_name, line_no, {Q.jurisdiction_fields()} FROM permit_rows"
+
+PERMIT_DWELLINGS_SQL = f"SELECT file_name, line_no, {Q.dwellings()} AS permit_dwellings FROM permit_rows"
+
+_ACTIVE_VERSIONS = """
+    active AS (SELECT DISTINCT field_name, version FROM model_versions
+               WHERE active AND field_name IN ('jurisdiction', 'permit_dwellings', 'permit_month', 'unit_group')),
+    combos AS (
+        SELECT 'jurisdiction=' || replace(j.version, '.', '_') || ';permit_dwellings=' || replace(d.version, '.', '_')
+               || ';permit_month=' || replace(m.version, '.', '_') || ';unit_group=' || replace(u.version, '.', '_')
+               AS model_combo,
+               j.version AS jurisdiction_version, d.version AS permit_dwellings_version,
+               m.version AS permit_month_version, u.version AS unit_group_version
+        FROM (SELECT version FROM active WHERE field_name = 'jurisdiction') j,
+             (SELECT version FROM active WHERE field_name = 'permit_dwellings') d,
+             (SELECT version FROM active WHERE field_name = 'permit_month') m,
+             (SELECT version FROM active WHERE field_name = 'unit_group') u)"""
+
+MODEL_COMBINATIONS_SQL = f"WITH {_ACTIVE_VERSIONS} SELECT * FROM combos"
+
+ALIGNED_PERMIT_FIELDS_SQL = f"""
+WITH {_ACTIVE_VERSIONS}
+SELECT p.file_name, p.line_no, c.model_combo, {Q.jurisdiction_fields()},
+       {Q.dwellings()} AS permit_dwellings, {Q.permit_month()} AS permit_month, {Q.unit_group()} AS unit_group,
+       c.jurisdiction_version, c.permit_dwellings_version, c.permit_month_version, c.unit_group_version
+FROM permit_rows p, combos c"""
+
+COMBINATION_PARTITION_SYNC_SQL = f"""
+WITH {_ACTIVE_VERSIONS},
+    wanted AS (SELECT DISTINCT model_combo AS partition_key FROM combos),
+    existing AS (SELECT DISTINCT partition_key FROM partition_ledger WHERE source = 'model_combinations')
+SELECT partition_key, 'add' AS action FROM wanted WHERE partition_key NOT IN (SELECT partition_key FROM existing)
+UNION ALL
+SELECT partition_key, 'remove' AS action FROM existing WHERE partition_key NOT IN (SELECT partition_key FROM wanted)"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brickyard import sqlparts as Q
 from brickyard.functions import fields as rules
 from brickyard.operators import listing as L
 from brickyard.operators import survey as S
@@ -205,3 +206,91 @@ def permit_county_names(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .agg(F.min("COUNTYNAME").alias("county_name")))
     return p.join(counties, ["state_fips", "county_fips"], "left").select(
         *PERMIT_KEYS, "state_fips", "county_fips", "county_name")
+
+
+# Reference SQL (DuckDB) of the jobs above, over the input tables as views.
+
+_LONG_COLUMNS = ", ".join(S.LONG_COLUMNS)
+
+MELT_SURVEY_SQL = f"WITH {Q.survey_long()} SELECT {_LONG_COLUMNS} FROM survey_long"
+
+MERGE_HEADER_SQL = f"""
+WITH {Q.survey_long()}
+SELECT {Q.file_name('file_url')} AS partition_key, names AS id_columns FROM sl_layout"""
+
+SURVEY_HEADER_LAYOUTS_SQL = f"""
+WITH {Q.survey_long()}
+SELECT array_to_string(names, ',') AS layout, count(*) AS files,
+       min({Q.file_name('file_url')} COLLATE "C") AS first_file, max({Q.file_name('file_url')} COLLATE "C") AS last_file
+FROM sl_layout GROUP BY 1"""
+
+SURVEY_STATE_TOTALS_SQL = f"""
+WITH {Q.survey_long()}
+SELECT COALESCE(State_Code, FIPS_State) AS state_code, Survey_Date, unit_group, measure,
+       count(*) AS row_count, count(*) FILTER (WHERE value IS NULL) AS null_count,
+       sum(TRY_CAST(value AS BIGINT)) AS total
+FROM survey_long GROUP BY 1, 2, 3, 4"""
+
+_PERMIT_FIELDS = f"""
+    permits AS (
+        SELECT file_name, line_no, {Q.jurisdiction_fields()}, {Q.permit_month()} AS permit_month,
+               {Q.unit_group()} AS unit_group
+        FROM permit_rows)"""
+
+PERMIT_SURVEY_COMPARISON_SQL = f"""
+WITH {Q.survey_long()}, {_PERMIT_FIELDS}
+SELECT p.file_name, p.line_no, p.jurisdiction, p.state, p.unit_group, p.permit_month,
+       s.partition_key AS survey_file, s.line_no AS survey_line, s.Place_Name,
+       COALESCE(s.State_Code, s.FIPS_State) AS survey_state_code, s.value AS survey_units
+FROM permits p JOIN survey_long s
+  ON p.jurisdiction = upper(s.Place_Name) AND p.unit_group = s.unit_group AND p.permit_month = s.Survey_Date
+WHERE s.measure = 'Units'"""
+
+COMPARE_TO_SURVEY_SQL = f"""
+WITH {Q.survey_long()}, {_PERMIT_FIELDS}
+SELECT p.file_name, p.line_no, s.partition_key AS survey_file, s.line_no AS survey_line, s.value AS survey_units
+FROM permits p JOIN survey_long s
+  ON p.jurisdiction = upper(s.Place_Name) AND p.unit_group = s.unit_group AND p.permit_month = s.Survey_Date
+ AND p.state_fips = COALESCE(s.State_Code, s.FIPS_State) AND p.county_fips = COALESCE(s.County_Code, s.FIPS_County)
+WHERE s.measure = 'Units'"""
+
+PERMIT_SURVEY_TOTALS_SQL = f"""
+WITH {Q.survey_long()},
+    x AS (SELECT upper({Q.na('SITE_JURIS')}) AS jurisdiction, {Q.permit_month()} AS permit_month,
+                 {Q.unit_count()} AS x FROM permit_rows),
+    g AS (SELECT jurisdiction, permit_month, {Q.unit_group_of('x')} AS unit_group, x FROM x
+          WHERE permit_month IS NOT NULL),
+    p AS (SELECT jurisdiction, permit_month, unit_group, count(*) AS permit_count,
+                 COALESCE(sum(x) FILTER (WHERE unit_group <> 'unknown' AND isfinite(x)), 0.0) AS units_total
+          FROM g GROUP BY 1, 2, 3),
+    s AS (SELECT upper(Place_Name) AS jurisdiction, Survey_Date AS permit_month, unit_group,
+                 sum(TRY_CAST(value AS BIGINT)) AS survey_units
+          FROM survey_long WHERE measure = 'Units' GROUP BY 1, 2, 3)
+SELECT p.*, s.survey_units FROM p LEFT JOIN s USING (jurisdiction, permit_month, unit_group)"""
+
+UNMATCHED_PERMIT_PLACES_SQL = f"""
+WITH {Q.survey_long()},
+    places AS (SELECT DISTINCT upper(Place_Name) AS jurisdiction FROM survey_long WHERE Place_Name IS NOT NULL),
+    p AS (SELECT {Q.jurisdiction_fields()} FROM permit_rows)
+SELECT jurisdiction, count(*) AS records, list_sort(list_distinct(list(state))) AS states
+FROM p WHERE jurisdiction NOT IN (SELECT jurisdiction FROM places) GROUP BY jurisdiction"""
+
+PERMIT_FIPS_ENRICHMENT_SQL = f"""
+WITH p AS (SELECT file_name, line_no, {Q.jurisdiction_fields()} FROM permit_rows),
+    c AS (SELECT STATEFP, COUNTYFP, min(COUNTYNAME) AS county_name FROM county_codes GROUP BY 1, 2)
+SELECT p.file_name, p.line_no, p.state_fips, p.county_fips, c.county_name
+FROM p LEFT JOIN c ON p.state_fips = c.STATEFP AND p.county_fips = c.COUNTYFP"""
+
+SURVEY_RELEASE_INGEST_SQL = f"""
+WITH {Q.listing_entries()},
+    cand AS (
+        SELECT file_url, filename FROM entries
+        WHERE url IN ('https://survey-files.example.net/permits/Midwest/',
+                      'https://survey-files.example.net/permits/Northeast/',
+                      'https://survey-files.example.net/permits/South/',
+                      'https://survey-files.example.net/permits/West/')
+          AND trim(size) <> '-' AND regexp_matches(filename, '^(?:.*c\\.txt$)')
+          AND filename NOT IN (SELECT partition_key FROM partition_ledger WHERE source = 'survey_releases')),
+    lines AS (SELECT * FROM survey_lines WHERE file_url IN (SELECT file_url FROM cand)),
+    {Q.survey_long('lines')}
+SELECT {_LONG_COLUMNS} FROM survey_long"""
