@@ -69,14 +69,19 @@ def store_derived_tables(permits: DataFrame, active: dict[str, list[str]], store
     """Write one table per field and version, ``cm_models_<field>_<version>``.
 
     Each table holds the keys, the version's outputs and ``<field>_version``.
-    The write is a narrow projection of the scan: no shuffle.
+    Each write is a narrow projection of the scan (no shuffle); the writes
+    run as concurrent Spark jobs.
     """
-    paths = {}
-    for field in sorted(active):
-        for version in active[field]:
-            path = os.path.join(store_root, f"cm_models_{field}_{version}")
-            V.derived_table(permits, field, version, keys).write.mode("overwrite").parquet(path)
-            paths[(field, version)] = path
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = {(f, v): os.path.join(store_root, f"cm_models_{f}_{v}") for f in sorted(active) for v in active[f]}
+
+    def write(item):
+        (field, version), path = item
+        V.derived_table(permits, field, version, keys).write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(paths)))) as pool:
+        list(pool.map(write, paths.items()))
     return paths
 
 

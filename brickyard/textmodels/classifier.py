@@ -131,11 +131,18 @@ def score(model: PipelineModel, df: DataFrame, text_col: str, out: str = "predic
 
 def save(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
+    _LOADED.pop(path, None)
     return path
 
 
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved model; each path is read once per process."""
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def model_path(root: str, target: str, subset: str | None) -> str:
