@@ -52,26 +52,33 @@ def refit_models(spark: SparkSession, tables_dir: str, models_root: str | None =
                  targets: list[str] | None = None, subsets: list[str | None] | None = None) -> DataFrame:
     """Retrain and save the six classifiers; one summary row per target and subset.
 
-    The training table is read once and cached for all fits.
+    The training table is read once and cached for all fits.  The fits are
+    small, latency-bound Spark ML jobs, so they run concurrently.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = models_root or scratch_path(spark, "text-models")
     targets = targets or M.TARGETS
     subsets = M.SUBSETS if subsets is None else subsets
     base = training_rows(spark, tables_dir).cache()
-    paths = {}
-    summary = []
-    for target in targets:
-        for subset in subsets:
-            rows = M.training_subset(base, target, subset)
-            tag = f"{target.lower()}_{M.subset_label(subset).lower()}"
-            model = M.train(rows, target, tag=tag)
-            paths[(target, subset)] = M.save(model, M.model_path(root, target, subset))
-            summary.append((target, M.subset_label(subset), rows.count(), sorted(M.model_labels(model)),
-                            M.vocabulary_size(model)))
+
+    def fit(job):
+        target, subset = job
+        rows = M.training_subset(base, target, subset)
+        model = M.train(rows, target, tag=f"{target.lower()}_{M.subset_label(subset).lower()}")
+        path = M.save(model, M.model_path(root, target, subset))
+        summary = (target, M.subset_label(subset), rows.count(), sorted(M.model_labels(model)),
+                   M.vocabulary_size(model))
+        return job, path, summary
+
+    jobs = [(t, s) for t in targets for s in subsets]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        results = list(pool.map(fit, jobs))
     base.unpersist()
-    _TRAINED[(tables_dir, root)] = paths
-    return spark.createDataFrame(summary, "target string, subset string, rows_used bigint, "
-                                          "labels array<string>, vocabulary_size bigint")
+    _TRAINED[(tables_dir, root)] = {job: path for job, path, _ in results}
+    return spark.createDataFrame([summary for _, _, summary in results],
+                                 "target string, subset string, rows_used bigint, "
+                                 "labels array<string>, vocabulary_size bigint")
 
 
 def saved_models(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> dict:
@@ -169,11 +176,16 @@ def classify_permits(spark: SparkSession, tables_dir: str, models_root: str | No
     identity kept as columns; the stored table is returned.
     """
     models = saved_models(spark, tables_dir, models_root)
-    scored = score_all(cleaned_permit_texts(spark, tables_dir), models)
+    # Range-partition the cleaned text by file key before scoring: the range
+    # sample reads only the cheap text plan, each model scores a row once, and
+    # the write needs no further shuffle.  A file with many permits is split
+    # over several tasks.
+    texts = cleaned_permit_texts(spark, tables_dir).repartitionByRange("file_name", "line_no")
+    scored = score_all(texts, models)
     wide = wide_predictions(scored, models, PERMIT_KEYS).select(
         *PERMIT_KEYS, "subset", "Category", "Class", "Type", F.lit(CCT_VERSION).alias("cct_version"))
     root = os.path.join(store_root or scratch_path(spark, "classified"), "cm_models_cct")
-    write_partitions(wide, root, "file_name", sort_cols=["line_no", "subset"], cluster=True)
+    write_partitions(wide, root, "file_name", sort_cols=["line_no", "subset"])
     return (spark.read.schema("line_no bigint, subset string, Category string, Class string, Type string, "
                               "cct_version string, file_name string").parquet(root)
             .select(*PERMIT_KEYS, "subset", "Category", "Class", "Type", "cct_version"))
