@@ -39,6 +39,7 @@ def reference_sql() -> dict[str, str]:
         "permit_field_quality": permits.PERMIT_FIELD_QUALITY_SQL,
         "permit_quarantine": permits.PERMIT_QUARANTINE_SQL,
         "weekly_unit_group_counts": permits.WEEKLY_UNIT_GROUP_COUNTS_SQL,
+        "late_permit_reports": permits.LATE_REPORTS_SQL,
         "melt_survey": survey.MELT_SURVEY_SQL,
         "merge_header": survey.MERGE_HEADER_SQL,
         "survey_header_layouts": survey.SURVEY_HEADER_LAYOUTS_SQL,
