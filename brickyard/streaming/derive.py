@@ -29,7 +29,7 @@ def derive_fields(permits: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def incremental_derive(spark: SparkSession, permit_store: str, derived_root: str, checkpoint: str,
-                       max_files: int = 4, available_now: bool = True):
+                       max_files: int = 64, available_now: bool = True):
     """Recompute a stored partition's derived fields whenever its files arrive or are replaced.
 
     The stored permit table is read as a file stream (partition folders
@@ -99,7 +99,7 @@ def incremental_manifest(spark: SparkSession, listing_dir: str, out_root: str, c
 
 def classify_file_stream(spark: SparkSession, watch_dir: str, models: dict, lemmas: DataFrame,
                          store_root: str, checkpoint: str, record_key: str | None = None,
-                         max_files: int = 4, encoding: str = "windows-1252", available_now: bool = True):
+                         max_files: int = 64, encoding: str = "windows-1252", available_now: bool = True):
     """Score each newly landed permit file with saved classifiers as it arrives.
 
     ``models`` maps ``(target, subset)`` to saved model paths; they are
