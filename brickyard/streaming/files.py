@@ -89,7 +89,8 @@ def permit_file_stream(spark: SparkSession, watch_dir: str, store_root: str, che
         if not new:
             return
         files = spark.createDataFrame([(p,) for p, _ in new], "path string")
-        ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files, keys_are_new=True)
+        ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files, keys_are_new=True,
+                            file_keys=dict(new))
 
     return run_to_completion(watch_files(spark, watch_dir, max_files), process, checkpoint, available_now)
 
