@@ -15,6 +15,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,29 @@ def _unit_group_v0_0_2(columns: list[str]) -> dict[str, Column]:
     return {"unit_group": rules.unit_group("PMT_UNITS")}
 
 
+def pandas_field_model(field: str, version: str, fn, inputs: list[str], outputs: list[str]) -> FieldModel:
+    """Register a pandas ``DataFrame -> DataFrame`` function as a version of a field.
+
+    ``fn`` receives a batch of rows with the ``inputs`` columns and returns
+    the ``outputs`` columns (strings) for the same rows in the same order.
+    It runs as an Arrow-batched pandas UDF returning a struct, so it still
+    takes part in the single projection with the other field models.
+    """
+    struct = ", ".join(f"`{o}` string" for o in outputs)
+
+    def run(batch: pd.DataFrame) -> pd.DataFrame:
+        out = fn(batch.reset_index(drop=True))
+        return pd.DataFrame({o: out[o].astype("object").where(out[o].notna(), None) for o in outputs})
+
+    udf = F.pandas_udf(run, returnType=struct)
+
+    def model(columns: list[str]) -> dict[str, Column]:
+        value = udf(F.struct(*[F.col(c) for c in inputs]))
+        return {o: value[o] for o in outputs}
+
+    return field_model(field, version)(model)
+
+
 def output_names(field: str, version: str) -> list[str]:
     """Output column names of a field model (probed on an input with every column)."""
     return list(model_for(field, version)(["SITE_STATE_FIPS", "SITE_CNTY_FIPS"]).keys())

@@ -83,3 +83,24 @@ def test_two_active_versions_give_two_rows_per_record(spark):
                                                                              ("5+_units", "v0.0.2")]
     finally:
         del V.FIELD_MODELS["unit_group"]["v9.9.9"]
+
+
+def test_pandas_field_model_runs_in_the_projection(spark):
+    def upper_state(pdf):
+        return pdf.assign(jurisdiction=pdf["SITE_JURIS"].str.strip().str.upper(),
+                          state=pdf["SITE_STATE"].str.upper(), state_fips="", county_fips="")
+
+    V.pandas_field_model("jurisdiction", "v0.0.9", upper_state, ["SITE_JURIS", "SITE_STATE"],
+                         ["jurisdiction", "state", "state_fips", "county_fips"])
+    try:
+        permits = spark.createDataFrame([("f.csv", 1, " Oakley ", "il", None, "3")],
+                                        "file_name string, line_no long, SITE_JURIS string, SITE_STATE string, "
+                                        "PMT_DATE string, PMT_UNITS string")
+        active = {"jurisdiction": ["v0.0.9"], "permit_dwellings": ["v0.0.2"], "permit_month": ["v0.0.2"],
+                  "unit_group": ["v0.0.2"]}
+        r = V.aligned_fields(permits, active, ["file_name", "line_no"]).first()
+        assert (r.jurisdiction, r.state, r.jurisdiction_version, r.unit_group) == ("OAKLEY", "IL", "v0.0.9",
+                                                                                   "3_4_units")
+        assert r.model_combo.startswith("jurisdiction=v0_0_9;")
+    finally:
+        del V.FIELD_MODELS["jurisdiction"]["v0.0.9"]
