@@ -7,6 +7,7 @@ stored files.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,9 +146,10 @@ def survey_release_ingest(spark: SparkSession, tables_dir: str, store_root: str
     root = store_root or scratch_path(spark, "survey-ingest")
     ledger = Ledger.create(spark, os.path.join(root, "ledger"), load_table(spark, tables_dir, "partition_ledger"))
     entries = region_release_candidates(spark, tables_dir, root_url)
-    named = entries.where(F.col("filename").rlike("^(?:" + RELEASE_FILE_PATTERN + ")"))
-    skipped = entries.count() - named.count()
-    spark.sparkContext.setJobDescription(f"survey releases: {skipped} names skipped by pattern")
+    matches = F.col("filename").rlike("^(?:" + RELEASE_FILE_PATTERN + ")")
+    named = entries.where(matches)
+    skipped = entries.agg(F.count_if(~matches)).first()[0]
+    logging.getLogger(__name__).info("survey releases: %d listed names skipped by the pattern", skipped)
     candidates = ledger.unseen(named.select("file_url", F.col("filename").alias("partition_key")),
                                "survey_releases").checkpoint(eager=True)
     lines = survey_lines(spark, tables_dir).join(candidates.select("file_url"), "file_url", "left_semi")
