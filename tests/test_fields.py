@@ -104,3 +104,21 @@ def test_pandas_field_model_runs_in_the_projection(spark):
         assert r.model_combo.startswith("jurisdiction=v0_0_9;")
     finally:
         del V.FIELD_MODELS["jurisdiction"]["v0.0.9"]
+
+
+def test_versioned_outputs_equal_the_field_jobs(spark, tables):
+    from brickyard.plans import fields as P
+
+    out = P.versioned_outputs_table(spark, tables).collect()
+    n = spark.read.parquet(tables + "/permit_rows.parquet").count()
+    assert len(out) == 4 * n
+    by_field = {}
+    for r in out:
+        assert r.version == "v0.0.2"
+        by_field.setdefault(r.field_name, {})[(r.file_name, r.line_no)] = dict(r.outputs)
+    jobs = {"jurisdiction": P.jurisdiction_table, "permit_dwellings": P.permit_dwellings_table,
+            "permit_month": P.permit_month_table, "unit_group": P.unit_group_table}
+    for field, job in jobs.items():
+        expected = {(r.file_name, r.line_no): {k: r[k] for k in r.asDict() if k not in ("file_name", "line_no")}
+                    for r in job(spark, tables).collect()}
+        assert by_field[field] == expected
