@@ -10,21 +10,24 @@ draws each batch from one length bucket.  Nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.llm.words import slices
 from brickyard.sources.tables import load_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_ID = 2
-CACHED_WORDS = 400_000
-SPACES = " \t\n\x0b\x0c\r"
+KEPT = 200_000
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -34,31 +37,72 @@ PIECES_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens
 
 
 class WordEncoder:
-    """Token ids of texts, looked up word by word.
+    """Token ids of texts, looked up by word and, for new words, by segment.
 
-    The tokenizer lower-cases, drops white space and never joins characters across
-    it, so a text's ids are those of its words in order.  The encoder keeps the ids of
-    words seen before, as many as ``CACHED_WORDS``, and encodes the others in one batch.
+    The tokenizer composes characters (NFC), lower-cases, and then splits at white space and wherever letters
+    meet other signs, except in contractions such as ``'s``.  A text's ids are therefore those of its
+    segments in order.  At most ``KEPT`` words and twice as many segments are remembered.
     """
 
+    SEGMENT = re.compile(r"[^\s']*'\S*|[^\W\d_]+|(?:[^\w\s']|[\d_])+")
+    # Special tokens, and signs that Python takes for white space and the tokenizer does not.
+    ODD = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
+
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(ids.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Per text its ids as little-endian unsigned 32-bit integers."""
+        whole = [any(map(t.__contains__, self.ODD)) for t in texts]
+        split = [[] if odd else t.split() for t, odd in zip(texts, whole)]
+        if len(self.words) > KEPT:
+            self.words = {}
+        new = list(set().union(*split).difference(self.words))
+        parts = [self.SEGMENT.findall(normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in new]
+        self._recall(set().union(*parts))
+        for word, segments in zip(new, parts):
+            self.words[word] = b"".join([self.known[s] for s in segments])
+        ids = self.words.__getitem__
+        for text, words, odd in zip(texts, split, whole):
+            yield self._plain(text) if odd else b"".join(map(ids, words))
+
+    def _plain(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _recall(self, segments: set[str]) -> None:
+        """Make the ids of the segments known; when there are too many, those not met lately go."""
+        if len(self.known) > KEPT:
+            self.older, self.known = self.known, {}
+        new = segments.difference(self.known)
+        self.known.update((s, self.older[s]) for s in new if s in self.older)
+        self._learn([s for s in new if s not in self.older])
+
+    def _learn(self, segments: list[str]) -> None:
+        # Letters alone are one word each, so many can be encoded as one text and told apart by their last tokens.
+        words = [s for s in segments if s.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1 if words else []
+        if len(ends) == len(words):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, ends):
+                self.known[word] = data[4 * start:4 * end]
+                start = end
+            segments = [s for s in segments if not s.isalpha()]
+        self.known.update((s, self._plain(s)) for s in segments)
+
+
+@lru_cache(1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks find the words that earlier ones have met."""
+    return WordEncoder(definition)
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_LENGTH) -> list[int]:
@@ -83,26 +127,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         end = np.array([end_id], "<u4").tobytes()
-        rows: list[tuple] = []
-        held, sequence = 0, 0
+        sequence = 0
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
-                start, total = 0, len(ids) // 4
-                for length in piece_lengths(total, longest):
-                    piece = ids[4 * start:4 * (start + length)]
-                    rows.append((doc.as_py(), start, length, zlib.crc32(piece), total, sequence,
-                                 piece if keep_ids else None))
-                    start += length
-                    sequence += 1
-                held += len(ids) if keep_ids else 0
-                if len(rows) >= 20_000 or held >= 8_000_000:
-                    yield table(rows)
-                    rows, held = [], 0
-        if rows:
-            yield table(rows)
+            docs_of_batch = batch.column(0).to_pylist()
+            for first, texts in slices(x.as_py() for x in batch.column(1)):
+                rows = []
+                for doc, ids in zip(docs_of_batch[first:], encoder.encode(texts)):
+                    ids, start = ids + end, 0
+                    total = len(ids) // 4
+                    for length in piece_lengths(total, longest):
+                        piece = ids[4 * start:4 * (start + length)]
+                        rows.append((doc, start, length, zlib.crc32(piece), total, sequence, piece if keep_ids else None))
+                        start += length
+                        sequence += 1
+                yield table(rows)
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
