@@ -9,6 +9,7 @@ draws each batch from one length bucket.  Nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -27,7 +28,7 @@ from brickyard.sources.tables import load_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_ID = 2
-KEPT = 200_000
+KEPT = 300_000
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -52,6 +53,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Words of letters are normalized and split already, so for them the model alone is enough.
+        parts = json.loads(definition)
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        parts |= {"normalizer": None, "post_processor": None, "added_tokens": [],
+                  "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}
+        self.letters = Tokenizer.from_str(json.dumps(parts))
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -62,14 +69,17 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         whole = [any(map(t.__contains__, self.ODD)) for t in texts]
-        split = [[] if odd else t.split() for t, odd in zip(texts, whole)]
+        split = [[] if odd else normalize("NFC", t).replace("\u03a3", "\u03c3").lower().split()
+                 for t, odd in zip(texts, whole)]
         if len(self.words) > KEPT:
             self.words = {}
-        new = list(set().union(*split).difference(self.words))
-        parts = [self.SEGMENT.findall(normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in new]
-        self._recall(set().union(*parts))
-        for word, segments in zip(new, parts):
-            self.words[word] = b"".join([self.known[s] for s in segments])
+        new = set().union(*split).difference(self.words)
+        plain = {w for w in new if w.isalpha()}
+        parts = {w: self.SEGMENT.findall(w) for w in new - plain}
+        self._recall(plain.union(*parts.values()))
+        known = self.known
+        self.words.update((w, known[w]) for w in plain)
+        self.words.update((w, b"".join([known[s] for s in segments])) for w, segments in parts.items())
         ids = self.words.__getitem__
         for text, words, odd in zip(texts, split, whole):
             yield self._plain(text) if odd else b"".join(map(ids, words))
@@ -88,7 +98,7 @@ class WordEncoder:
     def _learn(self, segments: list[str]) -> None:
         # Letters alone are one word each, so many can be encoded as one text and told apart by their last tokens.
         words = [s for s in segments if s.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.letters.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if words else []
         if len(ends) == len(words):
             data, start = ids.tobytes(), 0
