@@ -183,7 +183,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     filed = classes.select("node", "vector").mapInArrow(file, "leaf long, block long, node long, raw binary")
     asked = classes.join(queries.select("node").distinct(), "node", "left_semi").select("node", "vector") \
         .mapInArrow(ask, "leaf long, query long, raw binary") \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long"))
+        .withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
 
     def rank(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         nodes = candidates["node"].to_numpy()
