@@ -128,7 +128,8 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per notice: ``doc_id``, ``license``, ``start`` and ``end`` (code points), ``containment``.
 
-    Null, empty and short texts have none.  Repeated rows are searched each on its own; other columns are not read.
+    The same notice twice within one window counts as
+    one.  Null, empty and short texts have none.  Repeated rows are searched each on its own; other columns are not read.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, containment))
 

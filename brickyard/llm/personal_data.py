@@ -127,7 +127,10 @@ def learn_potentials(docs: DataFrame, max_rows: int = SAMPLE_ROWS) -> dict:
                 nodes = _nodes(text)
                 spans = pattern_spans(text) if nodes else []
                 labels = [_label(n, spans) for n in nodes]
-                seen.update(("shape " + n[3 - 1], label) for n, label in zip(nodes, labels))
+                # A token like one that a pattern matches counts as of its kind, however it is written.
+                kinds = {n[3]: label for n, label in zip(nodes, labels) if label != OTHER}
+                labels = [kinds.get(n[3], OTHER) if label == OTHER else label for n, label in zip(nodes, labels)]
+                seen.update(("shape " + n[2], label) for n, label in zip(nodes, labels))
                 for name, links in zip(("sequence", "likeness"), _links(nodes)):
                     seen.update((name, int(labels[i] == labels[j])) for i, j in links)
         keys = list(seen)
