@@ -35,7 +35,7 @@ def canonical_name(name: str | Column, extension: str = "") -> Column:
     """
     name = col_of(name)
     year = F.regexp_extract(name, WEEKLY_NAME, 3)
-    week_text = F.regexp_extract(name, WEEKLY_NAME, 4)
+    week_text = F.regexp_replace(F.regexp_extract(name, WEEKLY_NAME, 4), r"^0+(?=\d)", "")
     week = F.when(F.length(week_text) <= 3, week_text.try_cast("int")).otherwise(F.lit(999))
     monday = iso_week_monday(year.try_cast("int"), week)
     mapped = F.when(monday.isNotNull(),

@@ -2,12 +2,12 @@
 
 A *listing* is a DataFrame ``path, modification_time, length`` (one row per
 listed file; folders listed without recursion).  It can come from
-:func:`listing_of_folders` or from a stored listing table.
+:func:`brickyard.sources.permit_csv.list_files` or from a stored listing table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.cells import file_name_of, folder_of
@@ -28,13 +28,6 @@ def release_patterns(prefix: str = VENDOR_PREFIX) -> dict[str, str]:
     }
 
 
-def listing_of_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """List files of folders (no recursion, no content read) as a listing."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folders)
-            .select(F.col("path"), F.col("modificationTime").alias("modification_time"),
-                    F.col("length")))
-
-
 def manifest(listing: DataFrame, extension: str = "") -> DataFrame:
     """Files worth considering: non-empty, not hidden (``_`` or ``.``), one row per path.
 
@@ -73,11 +66,6 @@ def classify_releases(listing: DataFrame, prefix: str = VENDOR_PREFIX) -> DataFr
             .select("file_name", kind.alias("kind")).where(F.col("kind").isNotNull()))
 
 
-def release_counts(listing: DataFrame, prefix: str = VENDOR_PREFIX) -> DataFrame:
-    """Number of distinct names per release kind."""
-    return classify_releases(listing, prefix).groupBy("kind").count()
-
-
 def candidate_files(listing: DataFrame, pattern: str = PERMIT_FILE_PATTERN) -> DataFrame:
     """Manifest rows whose name passes the permit filter and whose key is known."""
     m = manifest(listing)
@@ -85,11 +73,6 @@ def candidate_files(listing: DataFrame, pattern: str = PERMIT_FILE_PATTERN) -> D
     return m.where(matches_from_start(name, pattern) & F.col("partition_name").isNotNull())
 
 
-def skipped_count(listing: DataFrame, pattern: str = PERMIT_FILE_PATTERN) -> DataFrame:
-    """How many listed paths the permit filter skips (for logging)."""
-    return filter_files(listing, pattern).agg(F.count_if(~F.col("kept")).alias("skipped"))
-
-
 def unseen_keys(candidates: DataFrame, known: DataFrame, key: str = "partition_name") -> DataFrame:
     """Distinct candidate keys not among the known keys (exact string match)."""
     return (candidates.select(F.col(key).alias("partition_key")).distinct()

@@ -1,12 +1,11 @@
 """Contingency tables and the chi-square test of independence, as aggregations.
 
 Input pairs are ``feature, a, b`` rows (one per observation).  Counting is a
-grouped aggregation with map-side partial counts.  The statistic needs every
-cell of each feature's ``r x c`` table, zero cells included; instead of
-joining all row labels with all column labels, each feature's margins and
-observed cells are gathered into maps (their sizes are the numbers of
-distinct labels, not of observations) and the sum over the grid is taken
-with higher-order functions in one row per feature.
+grouped aggregation with map-side partial counts.  Observed cells are joined to
+the margins of their labels.  A cell that was never observed adds its expected
+count, and all expected counts together are the number of observations, so the
+empty cells add what the observed ones leave.  Only a table of two by two labels
+needs each cell for itself.
 
 Yates' continuity correction applies when the table has one degree of
 freedom: ``|o - e|`` becomes ``max(|o - e| - 0.5, 0)``.  A table with no
@@ -20,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEP = "\u0001"
 SIGNIFICANCE = 0.05
 
 
@@ -43,30 +41,23 @@ def upper_gamma_q(a: Column, x: Column) -> Column:
 
 def chi_square_from_cells(cells: DataFrame) -> DataFrame:
     """``feature, statistic, p_value, dof, significant`` from ``feature, a, b, count`` cells."""
-    rows = cells.groupBy("feature", "a").agg(F.sum("count").alias("n"))
-    cols = cells.groupBy("feature", "b").agg(F.sum("count").alias("n"))
-    row_m = rows.groupBy("feature").agg(F.map_from_entries(F.collect_list(F.struct("a", "n"))).alias("rows"))
-    col_m = cols.groupBy("feature").agg(F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("cols"))
-    obs = cells.groupBy("feature").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(_SEP, "a", "b"), F.col("count")))).alias("obs"),
-        F.sum("count").alias("total"))
-    t = obs.join(row_m, "feature").join(col_m, "feature")
-    r = F.size("rows")
-    c = F.size("cols")
-    dof = ((r - 1) * (c - 1)).cast("bigint")
-    n = F.col("total").cast("double")
-
-    def cell_term(re, ce):
-        o = F.coalesce(F.element_at(F.col("obs"), F.concat_ws(_SEP, re["key"], ce["key"])), F.lit(0)).cast("double")
-        e = re["value"].cast("double") * ce["value"].cast("double") / n
-        d = F.abs(o - e)
-        d = F.when(dof == 1, F.greatest(d - 0.5, F.lit(0.0))).otherwise(d)
-        return d * d / e
-
-    total = F.aggregate(F.map_entries("rows"), F.lit(0.0),
-                        lambda acc, re: acc + F.aggregate(F.map_entries("cols"), F.lit(0.0),
-                                                          lambda acc2, ce: acc2 + cell_term(re, ce)))
-    stat = F.when(dof == 0, F.lit(0.0)).otherwise(total)
+    rows = cells.groupBy("feature", "a").agg(F.sum("count").alias("row_n"))
+    cols = cells.groupBy("feature", "b").agg(F.sum("count").alias("col_n"))
+    shape = (rows.groupBy("feature").agg(F.count("*").alias("r"), F.sum("row_n").cast("double").alias("n"))
+             .join(cols.groupBy("feature").agg(F.count("*").alias("c")), "feature")
+             .select("feature", "n", ((F.col("r") - 1) * (F.col("c") - 1)).cast("bigint").alias("dof")))
+    observed = (cells.join(rows, ["feature", "a"]).join(cols, ["feature", "b"])
+                .join(shape.where("dof <> 1"), "feature"))
+    two_by_two = (rows.join(shape.where("dof = 1"), "feature").join(cols, "feature")
+                  .join(cells, ["feature", "a", "b"], "left"))
+    cell = observed.unionByName(two_by_two)
+    expected = F.col("row_n") * F.col("col_n") / F.col("n")
+    off = F.abs(F.coalesce("count", F.lit(0)) - expected)
+    off = F.when(F.col("dof") == 1, F.greatest(off - 0.5, F.lit(0.0))).otherwise(off)
+    t = cell.groupBy("feature", "dof", "n").agg(F.sum(off * off / expected).alias("seen"), F.sum(expected).alias("covered"))
+    dof = F.col("dof")
+    unseen = F.greatest(F.col("n") - F.col("covered"), F.lit(0.0))
+    stat = F.when(dof == 0, F.lit(0.0)).otherwise(F.col("seen") + unseen)
     return (t.select("feature", stat.alias("statistic"), dof.alias("dof"))
             .withColumn("p_value", F.when(F.col("dof") == 0, F.lit(1.0))
                         .otherwise(upper_gamma_q(F.col("dof") / 2.0, F.col("statistic") / 2.0)))

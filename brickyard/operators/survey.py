@@ -72,17 +72,16 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("h1"),
         F.count("*").alias("n_lines"),
         F.max(F.when(data_line, csv_field_count(F.col("line")))).alias("n_fields"))
-    checked = per_file.withColumn(
-        "n_lines", F.when(F.col("n_lines") < HEADER_LINES,
-                          F.raise_error(F.concat(F.lit("survey file has fewer than two lines: "), "file_url")))
-        .otherwise(F.col("n_lines")))
+    # The check is part of the filter, so it runs whichever columns are wanted.
+    short = F.raise_error(F.concat(F.lit("survey file has fewer than two lines: "), "file_url")).cast("boolean")
+    has_records = F.when(F.col("n_lines") < HEADER_LINES, short).otherwise(F.col("n_fields").isNotNull())
     top = F.split(F.col("h0"), ",", -1)
     bottom = F.split(F.col("h1"), ",", -1)
     n_ids = F.col("n_fields") - len(MEASURE_COLUMNS)
     names = F.transform(F.sequence(F.lit(0), n_ids - 1),
                         lambda i: _merged_name(F.get(top, i), F.get(bottom, i)))
     names = F.when(n_ids > 0, names).otherwise(F.array().cast("array<string>"))
-    return (checked.where(F.col("n_fields").isNotNull())
+    return (per_file.where(has_records)
             .select("file_url", file_name_of("file_url").alias("partition_key"),
                     "n_fields", _dedupe(names).alias("id_columns")))
 
@@ -114,7 +113,7 @@ def survey_records(lines: DataFrame, max_fields: int | None = None) -> DataFrame
     data = lines.where((F.col("line_no") >= FIRST_DATA_LINE) & (F.trim("line") != ""))
     parsed = (data.join(F.broadcast(layouts), "file_url")
               .select("partition_key", "line_no", "n_fields", "id_columns",
-                      F.from_csv("line", schema).alias("r")))
+                      F.from_csv("line", schema, {"quote": '"', "escape": '"'}).alias("r")))
     fields = F.array(*[F.col(f"r.c{i}") for i in range(max_fields)])
     n_ids = F.col("n_fields") - len(MEASURE_COLUMNS)
 

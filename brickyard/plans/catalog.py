@@ -23,6 +23,7 @@ from brickyard.sources.ledger import Ledger
 from brickyard.sources.tables import load_table
 
 SURVEY_ROOT_URL = "https://survey-files.example.net/permits/"
+MONTHLY_RELEASE_NAME = r"\A[a-z]{2}[0-9]{2}(0[1-9]|1[0-2])c\.txt\z"
 SURVEY_RELEASE_NAME = r"^[a-z]{2}\d{4}[a-z]\.txt$"
 
 
@@ -118,6 +119,30 @@ def survey_site_files(spark: SparkSession, tables_dir: str, root_url: str = SURV
     return L.flatten_tree(load_table(spark, tables_dir, "index_pages"), root_url)
 
 
+def survey_release_gaps(spark: SparkSession, tables_dir: str, root_url: str = SURVEY_ROOT_URL) -> DataFrame:
+    """Months without a stored survey release, and whether the survey site lists one to fetch.
+
+    A region's months run from its own first release, stored or listed, to the latest of any region.
+    """
+    stored = registered_keys(spark, tables_dir, "survey_releases").select(F.col("partition_key").alias("filename"))
+    listed = survey_site_files(spark, tables_dir, root_url).select("filename")
+    name = F.col("filename")
+    year = F.substring(name, 3, 2).cast("int")
+    month = F.make_date(year + F.when(year >= 50, 1900).otherwise(2000), F.substring(name, 5, 2).cast("int"), F.lit(1))
+    releases = (stored.select("filename", F.lit(True).alias("is_stored"))
+                .union(listed.select("filename", F.lit(False)))
+                .where(name.rlike(MONTHLY_RELEASE_NAME))
+                .groupBy(F.substring(name, 1, 2).alias("region"), month.alias("date"))
+                .agg(F.max("is_stored").alias("is_stored"), F.count_if(~F.col("is_stored")).alias("listings")))
+    latest = releases.agg(F.max("date").alias("latest"))
+    spans = releases.groupBy("region").agg(F.min("date").alias("first")).join(latest, F.lit(True))
+    months = spans.select("region", F.explode(F.expr("sequence(first, latest, interval 1 month)")).alias("date"))
+    gaps = months.join(releases, ["region", "date"], "left").where(~F.coalesce("is_stored", F.lit(False)))
+    return gaps.select("region", F.date_format("date", "yyyyMM").alias("month"),
+                       F.concat("region", F.date_format("date", "yyMM"), F.lit("c.txt")).alias("filename"),
+                       (F.coalesce("listings", F.lit(0)) > 0).alias("listed"))
+
+
 def survey_file_name_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region, period and kind cut from each listed survey file name."""
     names = (listing_entries(spark, tables_dir).where(F.trim("size") != "-")

@@ -41,13 +41,6 @@ def tfidf_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.term_table(training_rows(spark, tables_dir))
 
 
-def train_and_save(spark: SparkSession, tables_dir: str, target: str, subset: str | None,
-                   models_root: str) -> str:
-    rows = M.training_subset(training_rows(spark, tables_dir), target, subset)
-    model = M.train(rows, target, tag=f"{target.lower()}_{M.subset_label(subset).lower()}")
-    return M.save(model, M.model_path(models_root, target, subset))
-
-
 def refit_models(spark: SparkSession, tables_dir: str, models_root: str | None = None,
                  targets: list[str] | None = None, subsets: list[str | None] | None = None) -> DataFrame:
     """Retrain and save the six classifiers; one summary row per target and subset.

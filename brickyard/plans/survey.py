@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,17 +166,21 @@ def survey_release_ingest(spark: SparkSession, tables_dir: str, store_root: str
 
 
 def read_code_file(spark: SparkSession, paths: list[str] | str, infer_integers: bool = False,
-                   sep: str = "|") -> DataFrame:
-    """Read a delimited county-code file with a header.
+                   sep: str = "|", file_key: str | None = None) -> DataFrame:
+    """Read delimited county-code files with headers; ``file_key`` names a column for the file name.
 
     By default every column is text, so leading zeros stay.  With
     ``infer_integers`` a column whose every value is an optionally signed
     integer literal becomes bigint (one aggregate pass decides), as a
     type-inferring reader would do.
     """
-    df = (spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(paths))
+    # Each file has its own header, so files are bound by column name.
+    files = [spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
+             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+             .csv(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    if file_key:
+        files = [f.select(F.col("_metadata.file_name").alias(file_key), *f.columns) for f in files]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), files)
     if not infer_integers:
         return df
     checks = df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(r"^[+-]?\d+$")).alias(c)
@@ -185,13 +190,12 @@ def read_code_file(spark: SparkSession, paths: list[str] | str, infer_integers:
 
 def ingest_code_files(spark: SparkSession, paths: list[str] | str, store_root: str) -> DataFrame:
     """Store county-code files as text, one partition per file key; return the stored table."""
-    df = read_code_file(spark, paths)
-    keyed = df.select(F.col("_metadata.file_name").alias("partition_key"), *df.columns)
+    keyed = read_code_file(spark, paths, file_key="partition_key")
     table_root = os.path.join(store_root, "cousub_fips")
     write_partitions(keyed, table_root, "partition_key")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns] +
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in keyed.columns[1:]] +
                           [T.StructField("partition_key", T.StringType())])
-    return spark.read.schema(schema).parquet(table_root).select("partition_key", *df.columns)
+    return spark.read.schema(schema).parquet(table_root).select(*keyed.columns)
 
 
 def permit_county_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or any path of a glob pattern, exists."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of a partition column that have a folder under ``root`` (folder listing only)."""
     if not path_exists(spark, root):

@@ -13,7 +13,7 @@ from brickyard.functions.cells import file_name_of
 from brickyard.operators import catalog as C
 from brickyard.sources import store as ST
 from brickyard.sources.ledger import Ledger
-from brickyard.streaming.files import run_to_completion
+from brickyard.streaming.files import ANY_AGE, run_to_completion
 
 DERIVED_COLUMNS = ["partition_key", "row_id", "jurisdiction", "state", "state_fips", "county_fips",
                    "permit_dwellings", "permit_month", "unit_group"]
@@ -33,19 +33,22 @@ def incremental_derive(spark: SparkSession, permit_store: str, derived_root: str
     """Recompute a stored partition's derived fields whenever its files arrive or are replaced.
 
     The stored permit table is read as a file stream (partition folders
-    discovered from the paths).  Each micro-batch derives its rows and
-    writes them with dynamic partition overwrite, so a rewritten partition's
-    earlier derived rows are replaced rather than kept beside the new ones.
+    discovered from the paths).  A micro-batch may hold only some files of a
+    partition, so each partition it touches is read again whole, and its derived
+    rows replace the earlier ones.
     """
     from brickyard.plans.ingest import STORED_SCHEMA
     schema = T.StructType([f for f in STORED_SCHEMA.fields if f.name != "partition_key"] +
                           [T.StructField("partition_key", T.StringType())])
     table = os.path.join(permit_store, "cm_permit_files")
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-              .option("basePath", table).parquet(table))
+              .option("maxFileAge", ANY_AGE).option("basePath", table).parquet(table))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        ST.write_partitions(derive_fields(batch, ["partition_key", "row_id"]), derived_root,
+        # No more keys than files in a trigger.
+        keys = [r[0] for r in batch.select("partition_key").distinct().collect()]
+        rows = spark.read.schema(schema).parquet(table).where(F.col("partition_key").isin(keys))
+        ST.write_partitions(derive_fields(rows, ["partition_key", "row_id"]), derived_root,
                             "partition_key", sort_cols=["row_id"])
 
     return run_to_completion(stream, process, checkpoint, available_now)
@@ -74,10 +77,12 @@ def incremental_manifest(spark: SparkSession, listing_dir: str, out_root: str, c
     length``) in time order.  Per micro-batch, candidates are the files the
     permit filter keeps with a known canonical key; the first delivery per
     key (earliest time, then path) is taken, keys the ledger already holds
-    are skipped, the rows are appended to ``out_root`` and only then are the
-    keys registered.
+    are skipped, the rows are stored by key in ``out_root`` and only then are the
+    keys registered.  A stop between the two repeats the write, which replaces the
+    same keys.
     """
     stream = (spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", max_files)
+              .option("maxFileAge", ANY_AGE)
               .parquet(listing_dir))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -91,7 +96,7 @@ def incremental_manifest(spark: SparkSession, listing_dir: str, out_root: str, c
         if not rows:
             return
         new = spark.createDataFrame(rows, first.schema)
-        new.write.mode("append").parquet(out_root)
+        ST.write_partitions(new, out_root, "partition_key")
         ledger.record(new, "cm_raw_files", known_new=True)
 
     return run_to_completion(stream, process, checkpoint, available_now)

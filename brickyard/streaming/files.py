@@ -31,6 +31,9 @@ from brickyard.operators import survey as S
 from brickyard.sources import store as ST
 from brickyard.sources.ledger import Ledger
 
+# Copies may keep old timestamps; a file counts as new however old it is.
+ANY_AGE = "36500d"
+
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -42,7 +45,7 @@ BINARY_FILE_SCHEMA = T.StructType([
 def watch_files(spark: SparkSession, folder: str, max_files: int = 4, glob: str | None = None) -> DataFrame:
     """A stream of ``path, modificationTime, length`` for files landing in ``folder``."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("maxFilesPerTrigger", max_files))
+              .option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder).select("path", "modificationTime", "length")
