@@ -26,6 +26,15 @@ def iso_week_monday(year: Column, week: Column) -> Column:
     return F.when(ok, F.date_add(week1, (week - 1) * 7))
 
 
+def file_week(name: str | Column) -> Column:
+    """The Monday of the ISO week that a weekly file's name states; null for other names and weeks that do not exist."""
+    name = col_of(name)
+    year = F.regexp_extract(name, WEEKLY_NAME, 3)
+    week_text = F.regexp_replace(F.regexp_extract(name, WEEKLY_NAME, 4), r"^0+(?=\d)", "")
+    week = F.when(F.length(week_text) <= 3, week_text.try_cast("int")).otherwise(F.lit(999))
+    return iso_week_monday(year.try_cast("int"), week)
+
+
 def canonical_name(name: str | Column, extension: str = "") -> Column:
     """``acme-wk-2024-46.csv`` -> ``cm_orig_2024_11_11`` (+ extension).
 
@@ -34,12 +43,7 @@ def canonical_name(name: str | Column, extension: str = "") -> Column:
     returned unchanged; a week the year does not have gives null.
     """
     name = col_of(name)
-    year = F.regexp_extract(name, WEEKLY_NAME, 3)
-    week_text = F.regexp_replace(F.regexp_extract(name, WEEKLY_NAME, 4), r"^0+(?=\d)", "")
-    week = F.when(F.length(week_text) <= 3, week_text.try_cast("int")).otherwise(F.lit(999))
-    monday = iso_week_monday(year.try_cast("int"), week)
-    mapped = F.when(monday.isNotNull(),
-                    F.concat(F.lit("cm_orig_"), F.date_format(monday, "yyyy_MM_dd"), F.lit(extension)))
+    mapped = F.concat(F.lit("cm_orig_"), F.date_format(file_week(name), "yyyy_MM_dd"), F.lit(extension))
     return F.when(name.rlike(WEEKLY_NAME), mapped).otherwise(name)
 
 

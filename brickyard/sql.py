@@ -7,7 +7,7 @@ statements live beside the jobs they describe.
 
 from __future__ import annotations
 
-from brickyard.plans import catalog, classify, fields, permits, survey
+from brickyard.plans import catalog, classify, fields, geography, permits, register, survey
 
 
 def reference_sql() -> dict[str, str]:
@@ -40,6 +40,9 @@ def reference_sql() -> dict[str, str]:
         "permit_quarantine": permits.PERMIT_QUARANTINE_SQL,
         "weekly_unit_group_counts": permits.WEEKLY_UNIT_GROUP_COUNTS_SQL,
         "late_permit_reports": permits.LATE_REPORTS_SQL,
+        "permit_register": register.PERMIT_REGISTER_SQL,
+        "permit_reporting_lag": register.PERMIT_REPORTING_LAG_SQL,
+        "permit_geography_match": geography.PERMIT_GEOGRAPHY_MATCH_SQL,
         "melt_survey": survey.MELT_SURVEY_SQL,
         "merge_header": survey.MERGE_HEADER_SQL,
         "survey_header_layouts": survey.SURVEY_HEADER_LAYOUTS_SQL,
