@@ -253,7 +253,10 @@ def _cross_pairs(place: DataFrame, similarity: float) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, **columns) -> DataFrame:
-    """``docs`` with one document of each component left: the one with the smallest id."""
+    """``docs`` with one document of each component left: the one with the smallest id.
+
+    Rows that share an id are one document and stay or go together; rows without an id go.
+    """
     result = near_duplicate_components(docs, **columns)
     id_column = columns.get("id_column", "doc_id")
     kept = result.where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()

@@ -120,12 +120,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
                        vector_column: str = "embedding", visits: int = VISITS) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest vectors but itself.
 
-    Null, zero and non-finite vectors take no part, nor do those of another length than most.  Repeated rows count
-    once.  An empty table gives an empty result.  Other columns are not read.
+    Null, zero and non-finite vectors take no part, nor do rows without an id and vectors of another length than most.
+    Repeated rows count once.  An empty table gives an empty result.  Other columns are not read.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
-                          F.coalesce(is_query, F.lit(False)).alias("is_query")).where(usable(F.col("vector")))
+                          F.coalesce(is_query, F.lit(False)).alias("is_query")) \
+        .where(F.col("id").isNotNull() & usable(F.col("vector")))
     widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if widths is None:
