@@ -7,6 +7,8 @@ join), so it runs inside whole-stage code generation with no Python worker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ ENGLISH_STOP_WORDS = [
 # Characters kept by cleaning: Unicode letters and digits, '_' and whitespace.
 _NOT_WORD_OR_SPACE = r"(?U)[^\p{L}\p{N}_\s]"
 
-# Dictionaries up to this many entries are inlined as a map literal in the plan.
-INLINE_DICTIONARY_LIMIT = 50_000
+# Entries per map of the dictionary's hash table, on average.
+BUCKET_ENTRIES = 16
 
 
 def combine_description(extracted: str | Column = "EXTRACTED_DESCRIPTION",
@@ -62,54 +64,38 @@ def normalised_words(text: str | Column, stop_words: list[str] | None = None) ->
     return ws
 
 
-def lemma_map(lemmas: DataFrame) -> Column | None:
-    """The lemma dictionary as a map literal, when it is small enough to inline.
+def lemma_lookup(lemmas: DataFrame) -> Callable[[Column], Column]:
+    """A function from a word to its lemma, or to itself if the dictionary does not hold it.
 
-    The size is checked with a count first; a larger dictionary returns None
-    and callers join instead.
+    The ``token, lemma`` table becomes a hash table in the plan: an array of small maps, of which a word's
+    hash picks one.  A look-up therefore costs the same for any number of entries.  The dictionary passes
+    through the driver once; its size depends on the language and not on the texts.
     """
-    n = lemmas.count()
-    if n > INLINE_DICTIONARY_LIMIT:
-        return None
-    rows = lemmas.select("token", "lemma").collect()
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(F.array(*[F.lit(r["token"]) for r in rows]),
-                             F.array(*[F.lit(r["lemma"]) for r in rows]))
+    entries = lemmas.where("token is not null and lemma is not null")
+    buckets = max(1, entries.count() // BUCKET_ENTRIES)
 
+    def bucket(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
 
-def lemmatise_words(ws: Column, lemmas: Column) -> Column:
-    return F.transform(ws, lambda w: F.coalesce(F.element_at(lemmas, w), w))
+    pairs = F.collect_set(F.concat("token", F.lit("\x01"), "lemma"))
+    rows = entries.groupBy("token").agg(F.min("lemma").alias("lemma")) \
+        .groupBy(bucket(F.col("token")).alias("bucket")).agg(F.array_join(pairs, "\x02").alias("pairs")).collect()
+    filled = {r["bucket"]: r["pairs"] for r in rows}
+    nothing = F.lit(None).cast("map<string,string>")
+    table = F.array(*[F.str_to_map(F.lit(filled[i]), F.lit("\x02"), F.lit("\x01")) if i in filled else nothing
+                      for i in range(buckets)])
+    return lambda word: F.coalesce(F.element_at(F.get(table, bucket(word)), word), word)
 
 
-def clean_text(text: str | Column, lemmas: Column | None = None,
+def clean_text(text: str | Column, lemma: Callable[[Column], Column] | None = None,
                stop_words: list[str] | None = None) -> Column:
     """Lower-case, punctuation to spaces, whitespace split, drop stop words,
     replace dictionary words by their lemma, join with single spaces."""
     ws = normalised_words(text, stop_words)
-    if lemmas is not None:
-        ws = lemmatise_words(ws, lemmas)
-    return F.array_join(ws, " ")
+    return F.array_join(F.transform(ws, lemma) if lemma else ws, " ")
 
 
 def clean_column(df: DataFrame, text: str | Column, lemmas: DataFrame, out: str = "clean",
-                 keys: list[str] | None = None, stop_words: list[str] | None = None) -> DataFrame:
-    """Add a cleaned-text column, with the dictionary inlined or, if large, joined.
-
-    The join path explodes words with their positions, left-joins the
-    dictionary on the word and regroups per row in position order; it
-    shuffles every word, so it is used only when the dictionary is too big to
-    inline.  ``keys`` must identify rows for the join path.
-    """
-    m = lemma_map(lemmas)
-    if m is not None:
-        return df.withColumn(out, clean_text(text, m, stop_words))
-    if not keys:
-        raise ValueError("a large lemma dictionary needs row keys")
-    ws = df.select(*keys, F.posexplode(normalised_words(text, stop_words)).alias("_pos", "_w"))
-    looked = ws.join(lemmas.select(F.col("token").alias("_w"), "lemma"), "_w", "left")
-    regrouped = (looked.groupBy(*keys)
-                 .agg(F.array_join(F.transform(F.array_sort(F.collect_list(
-                     F.struct("_pos", F.coalesce("lemma", "_w").alias("w")))), lambda s: s["w"]), " ").alias(out)))
-    return (df.join(regrouped, keys, "left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(""))))
+                 stop_words: list[str] | None = None) -> DataFrame:
+    """Add a cleaned-text column, with words replaced by their lemmas in the ``token, lemma`` table."""
+    return df.withColumn(out, clean_text(text, lemma_lookup(lemmas), stop_words))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.functions.cells import file_name_of
+from brickyard.sources.store import write_partitions
 
 # Measure columns after the ids, in file order: unit group first, then measure.
 UNIT_GROUP_NAMES = ["1_unit", "2_units", "3_4_units", "5+_units"]
@@ -25,7 +26,8 @@ MEASURE_COLUMNS = [(g, m) for g in UNIT_GROUP_NAMES for m in MEASURE_NAMES]
 SURVEY_ID_COLUMNS = ["Survey_Date", "State_Code", "County_Code", "Place_Name", "FIPS_State",
                      "FIPS_County", "Region_Code", "Division_Code", "CBSA_Code"]
 
-LONG_COLUMNS = ["partition_key", "line_no", *SURVEY_ID_COLUMNS, "value", "unit_group", "measure"]
+VALUE_COLUMNS = ["value", "unit_group", "measure"]
+LONG_COLUMNS = ["partition_key", "line_no", *SURVEY_ID_COLUMNS, *VALUE_COLUMNS]
 
 HEADER_LINES = 2
 FIRST_DATA_LINE = 3
@@ -103,15 +105,14 @@ def survey_records(lines: DataFrame, max_fields: int | None = None) -> DataFrame
 
     Each data line is parsed with CSV rules (quoted commas kept) by
     ``from_csv`` with ``max_fields`` string fields; the file's merged header
-    names the leading fields.  The per-file layout table has one row per
-    file, so it is broadcast to the lines.
+    names the leading fields.
     """
     layouts = file_layouts(lines)
     if max_fields is None:
         max_fields = layouts.agg(F.max("n_fields")).first()[0] or len(MEASURE_COLUMNS)
     schema = ", ".join(f"c{i} string" for i in range(max_fields))
     data = lines.where((F.col("line_no") >= FIRST_DATA_LINE) & (F.trim("line") != ""))
-    parsed = (data.join(F.broadcast(layouts), "file_url")
+    parsed = (data.join(layouts, "file_url")
               .select("partition_key", "line_no", "n_fields", "id_columns",
                       F.from_csv("line", schema, {"quote": '"', "escape": '"'}).alias("r")))
     fields = F.array(*[F.col(f"r.c{i}") for i in range(max_fields)])
@@ -139,6 +140,22 @@ def long_survey(lines: DataFrame) -> DataFrame:
     return melt(survey_records(lines)).select(*LONG_COLUMNS)
 
 
+def store_long_survey(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store long rows, one partition per file with only the id columns that its header has.
+
+    Returns the stored table and the columns of each partition (``partition_key, column_names``).
+    """
+    files = file_layouts(lines).select(
+        "file_url", "partition_key", F.array_intersect(F.array(*map(F.lit, SURVEY_ID_COLUMNS)), "id_columns").alias("ids")).checkpoint()
+    for (ids,) in files.select("ids").distinct().collect():
+        own = files.where(F.col("ids") == F.array(*map(F.lit, ids)).cast("array<string>"))
+        rows = long_survey(lines.join(own, "file_url", "left_semi"))
+        write_partitions(rows.select("partition_key", "line_no", *ids, *VALUE_COLUMNS), root, "partition_key", cluster_by="line_no")
+    schema = ", ".join(f"{c} {'long' if c == 'line_no' else 'string'}" for c in LONG_COLUMNS)
+    columns = F.concat(F.array(F.lit("line_no")), "ids", F.array(*map(F.lit, VALUE_COLUMNS)))
+    return lines.sparkSession.read.schema(schema).parquet(root), files.select("partition_key", columns.alias("column_names"))
+
+
 def state_code(rows: DataFrame) -> Column:
     return F.coalesce(F.col("State_Code"), F.col("FIPS_State"))
 

@@ -119,6 +119,19 @@ def survey_site_files(spark: SparkSession, tables_dir: str, root_url: str = SURV
     return L.flatten_tree(load_table(spark, tables_dir, "index_pages"), root_url)
 
 
+def survey_folder_files(spark: SparkSession, tables_dir: str, folders: list[str] | None = None,
+                        root_url: str = SURVEY_ROOT_URL) -> DataFrame:
+    """Files under chosen folders of the survey site, on their own pages and on all levels below.
+
+    ``recursive`` tells the two listings apart.  By default the Midwest and county folders are listed.
+    """
+    pages = load_table(spark, tables_dir, "index_pages")
+    listed = [L.folder_files(pages, root_url, folders or ["Midwest/", "County/"], recursive)
+              .select(F.lit(recursive).alias("recursive"), "folder", "parent_url", "filename", "file_url")
+              for recursive in (False, True)]
+    return listed[0].union(listed[1])
+
+
 def survey_release_gaps(spark: SparkSession, tables_dir: str, root_url: str = SURVEY_ROOT_URL) -> DataFrame:
     """Months without a stored survey release, and whether the survey site lists one to fetch.
 
@@ -304,6 +317,19 @@ _TREE = f"""
 
 FLATTEN_TREE_SQL = f"WITH RECURSIVE {_TREE} SELECT * FROM tree"
 
+SURVEY_FOLDER_FILES_SQL = f"""
+WITH RECURSIVE {Q.listing_entries()},
+    chosen AS (SELECT filename AS folder, file_url AS url FROM entries
+               WHERE url = '{SURVEY_ROOT_URL}' AND trim(size) = '-' AND filename IN ('Midwest/', 'County/')),
+    below(folder, url) AS (
+        SELECT folder, url FROM chosen
+        UNION
+        SELECT b.folder, e.file_url FROM entries e JOIN below b ON e.url = b.url WHERE trim(e.size) = '-'),
+    pages AS (SELECT DISTINCT false AS recursive, folder, url FROM chosen
+              UNION ALL SELECT true, folder, url FROM below)
+SELECT recursive, folder, e.url AS parent_url, filename, file_url
+FROM pages p JOIN entries e ON e.url = p.url WHERE trim(e.size) <> '-'"""
+
 SURVEY_RELEASE_CATALOG_SQL = f"""
 WITH RECURSIVE {_TREE},
     f AS (SELECT file_url, replace(filename, '.txt', '') AS s FROM tree

@@ -16,7 +16,7 @@ from brickyard import sqlparts as Q
 from brickyard.functions import text as TX
 from brickyard.operators import stats
 from brickyard.session import scratch_path
-from brickyard.sources.store import write_partitions
+from brickyard.sources.store import clustered, write_partitions
 from brickyard.sources.tables import PERMIT_KEYS, load_table, permit_records
 from brickyard.textmodels import classifier as M
 
@@ -94,7 +94,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, target: str = "Class"
     rows = M.training_subset(training_rows(spark, tables_dir), target, subset)
     model = M.train(rows, target)
     path = M.save(model, M.model_path(root, target, subset))
-    return M.score(M.load(path), rows, M.TEXT_FIELD, "predicted").select(M.TEXT_FIELD, target, "predicted")
+    return M.score({"predicted": M.load(path)}, rows, M.TEXT_FIELD).select(M.TEXT_FIELD, target, "predicted")
 
 
 def permit_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +106,7 @@ def permit_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_permit_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, line_no, clean`` per permit record."""
     lemmas = load_table(spark, tables_dir, "lemma_dict")
-    return TX.clean_column(permit_texts(spark, tables_dir), "comb_desc", lemmas, "clean",
-                           keys=PERMIT_KEYS).select(*PERMIT_KEYS, "clean")
+    return TX.clean_column(permit_texts(spark, tables_dir), "comb_desc", lemmas).select(*PERMIT_KEYS, "clean")
 
 
 def word_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,10 +119,8 @@ def word_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_all(permits: DataFrame, models: dict, text_col: str = "clean") -> DataFrame:
     """Add one ``<target>|<subset>`` label column per model (narrow transforms only)."""
-    out = permits
-    for (target, subset), path in sorted(models.items(), key=lambda kv: (kv[0][0], M.subset_label(kv[0][1]))):
-        out = M.score(M.load(path), out, text_col, f"{target}|{M.subset_label(subset)}")
-    return out
+    named = {f"{target}|{M.subset_label(subset)}": M.load(path) for (target, subset), path in models.items()}
+    return M.score(dict(sorted(named.items())), permits, text_col)
 
 
 def _model_columns(models: dict) -> list[tuple[str, str]]:
@@ -135,7 +132,7 @@ def apply_model(spark: SparkSession, tables_dir: str, target: str = "Class", sub
     """Load one saved classifier and label every permit with it."""
     path = saved_models(spark, tables_dir, models_root)[(target, subset)]
     texts = cleaned_permit_texts(spark, tables_dir)
-    return M.score(M.load(path), texts, "clean", "predicted").select(*PERMIT_KEYS, "predicted")
+    return M.score({"predicted": M.load(path)}, texts, "clean").select(*PERMIT_KEYS, "predicted")
 
 
 def stack_predictions(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
@@ -169,11 +166,8 @@ def classify_permits(spark: SparkSession, tables_dir: str, models_root: str | No
     identity kept as columns; the stored table is returned.
     """
     models = saved_models(spark, tables_dir, models_root)
-    # Range-partition the cleaned text by file key before scoring: the range
-    # sample reads only the cheap text plan, each model scores a row once, and
-    # the write needs no further shuffle.  A file with many permits is split
-    # over several tasks.
-    texts = cleaned_permit_texts(spark, tables_dir).repartitionByRange("file_name", "line_no")
+    # Gathered by file before scoring, so the write needs no further shuffle.
+    texts = clustered(cleaned_permit_texts(spark, tables_dir), ["file_name"], "line_no")
     scored = score_all(texts, models)
     wide = wide_predictions(scored, models, PERMIT_KEYS).select(
         *PERMIT_KEYS, "subset", "Category", "Class", "Type", F.lit(CCT_VERSION).alias("cct_version"))

@@ -48,7 +48,7 @@ def text_model_evaluation(spark: SparkSession, tables_dir: str, parts: int = PAR
             scored = unseen.withColumn("predicted", F.lit(None).cast("string"))
         else:
             model = M.train(known, target, tag=f"{target.lower()}_{part}")
-            scored = M.score(model, unseen, M.TEXT_FIELD, "predicted")
+            scored = M.score({"predicted": model}, unseen, M.TEXT_FIELD)
         (scored.groupBy(F.col(target).alias("truth"), "predicted").agg(F.count("*").alias("n")).coalesce(1)
          .write.parquet(os.path.join(root, f"target={target}", f"subset={M.subset_label(subset)}", f"part={part}")))
 

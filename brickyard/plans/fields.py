@@ -128,7 +128,7 @@ def aligned_permit_fields(spark: SparkSession, tables_dir: str, store_root: str
     store_derived_tables(permits, active, root, PERMIT_KEYS)
     aligned_root = os.path.join(root, "cm_aggregate_model_combinations")
     write_partitions(aligned_fields(permits, active), aligned_root, ["model_combo", "file_name"],
-                     sort_cols=["line_no"], cluster=True)
+                     sort_cols=["line_no"], cluster_by="line_no")
     return spark.read.schema(ALIGNED_SCHEMA).parquet(aligned_root).select(*ALIGNED_COLUMNS)
 
 

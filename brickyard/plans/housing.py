@@ -26,7 +26,7 @@ def labelled_permits(spark: SparkSession, tables_dir: str, store_root: str, mode
     columns = [*RECORD_COLUMNS, "EXTRACTED_DESCRIPTION", "PMT_DESCRP"]
     permits = current_permits(permit_reports(permit_records(spark, tables_dir), columns))
     texts = permits.select("PMT_ID", "file_name", "line_no", *RECORD_COLUMNS, TX.combine_description().alias("comb_desc"))
-    clean = TX.clean_column(texts, "comb_desc", load_table(spark, tables_dir, "lemma_dict"), keys=["PMT_ID"])
+    clean = TX.clean_column(texts, "comb_desc", load_table(spark, tables_dir, "lemma_dict"))
     scored = classify.score_all(clean, models).withColumnsRenamed({"Type|None": "Type", "Class|None": "Class"})
     path = os.path.join(store_root, "permit_labels")
     scored.select("PMT_ID", "file_name", "line_no", *RECORD_COLUMNS, "Type", "Class").write.mode("overwrite").parquet(path)

@@ -59,9 +59,10 @@ def update_register(records: DataFrame, store_root: str) -> DataFrame:
     spark = records.sparkSession
     reports_root, register_root = os.path.join(store_root, "reports"), os.path.join(store_root, "register")
     by_file = latest(permit_reports(records), "PMT_ID", F.col("current.file_name").alias("file_key"))
-    write_partitions(by_file.select("PMT_ID", "current", "reports", "file_key"), reports_root, "file_key", cluster=True)
+    write_partitions(by_file.select("PMT_ID", "current", "reports", "file_key"), reports_root, "file_key",
+                     cluster_by="current.line_no")
     write_partitions(records.where(~names_permit()).withColumn("file_key", F.col("file_name")),
-                     os.path.join(store_root, "unnamed"), "file_key", cluster=True)
+                     os.path.join(store_root, "unnamed"), "file_key", cluster_by="line_no")
     stored = spark.read.schema(by_file.select("PMT_ID", "current", "reports").schema).parquet(reports_root)
     current_permits(stored.select("PMT_ID", "current", "reports")).write.mode("overwrite").parquet(register_root)
     return spark.read.parquet(register_root)

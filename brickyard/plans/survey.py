@@ -47,6 +47,11 @@ def long_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.long_survey(survey_lines(spark, tables_dir))
 
 
+def read_survey_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey release files of a folder as wide records: id columns by name and 12 measures."""
+    return S.survey_records(S.lines_of_files(spark, folder))
+
+
 def survey_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.state_totals(long_survey(spark, tables_dir))
 
@@ -156,7 +161,7 @@ def survey_release_ingest(spark: SparkSession, tables_dir: str, store_root: str
     lines = survey_lines(spark, tables_dir).join(candidates.select("file_url"), "file_url", "left_semi")
     long_rows = S.long_survey(lines)
     table_root = os.path.join(root, "bps_survey_files")
-    write_partitions(long_rows, table_root, "partition_key", sort_cols=["line_no"], cluster=True)
+    write_partitions(long_rows, table_root, "partition_key", sort_cols=["line_no"], cluster_by="line_no")
     schema = T.StructType([T.StructField("line_no", T.LongType())] +
                           [T.StructField(c, T.StringType()) for c in S.LONG_COLUMNS if c not in ("partition_key", "line_no")] +
                           [T.StructField("partition_key", T.StringType())])

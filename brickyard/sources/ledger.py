@@ -33,9 +33,9 @@ class Ledger:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, initial: DataFrame | None = None) -> "Ledger":
-        """A ledger at ``root``, seeded from a ``source, partition_key`` table."""
+        """A ledger at ``root``; a new one is seeded from a ``source, partition_key`` table."""
         ledger = cls(spark, root)
-        if initial is not None:
+        if initial is not None and ledger.events().isEmpty():
             ledger._append(initial.select("source", "partition_key").distinct(), "add")
         return ledger
 

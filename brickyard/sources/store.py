@@ -9,27 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Positions of one key that go to one task.
+BLOCK_ROWS = 1_000_000
+
+
+def clustered(df: DataFrame, keys: list[str], position: str) -> DataFrame:
+    """The rows gathered by key and block of positions.
+
+    A small key is written by one task, and one that holds a large share of the rows by several.
+    """
+    return df.repartition(*keys, F.floor(F.col(position) / BLOCK_ROWS))
+
+
 def write_partitions(df: DataFrame, root: str, partition_cols: list[str] | str,
-                     sort_cols: list[str] | None = None, fmt: str = "parquet",
-                     cluster: bool = False) -> None:
+                     sort_cols: list[str] | None = None, cluster_by: str | None = None) -> None:
     """Replace the stored partitions present in ``df``; other keys stay untouched.
 
     Dynamic partition overwrite only rewrites the keys that occur in the
     data, so an empty frame changes nothing.  ``sort_cols`` orders rows
     within each task (for example ``row_id``) without a shuffle.
 
-    ``cluster`` range-partitions the rows on the partition and sort columns
-    first.  Range bounds come from a sample, so small keys share a task and a
-    key holding a large share of the rows is split over several tasks: each
-    task writes to few folders and no task takes a hot key whole.
+    ``cluster_by`` names a column of row positions and gathers the rows of a key first (see :func:`clustered`).
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    if cluster:
-        df = df.repartitionByRange(*cols, *(sort_cols or []))
-    if sort_cols or cluster:
+    if cluster_by:
+        df = clustered(df, cols, cluster_by)
+    if sort_cols or cluster_by:
         df = df.sortWithinPartitions(*cols, *(sort_cols or []))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).format(fmt).save(root))
+     .partitionBy(*cols).parquet(root))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -104,3 +112,16 @@ def read_with_ordinal(spark: SparkSession, root: str, schema: T.StructType | Non
         reader = reader.schema(schema)
     df = reader.parquet(root)
     return df.select("*", F.col("_metadata.row_index").alias("file_row_number"))
+
+
+def column_profile(rows: DataFrame, layouts: DataFrame, key: str = "partition_key") -> DataFrame:
+    """``column_name``, ``column_type`` and ``filled`` (cells neither null nor empty) of each partition's own columns.
+
+    ``layouts`` lists them per partition as ``column_names``.  Columns are counted in one pass before they become rows.
+    """
+    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields if f.name != key}
+    counts = rows.groupBy(key).agg(*[F.count_if(F.col(f"`{c}`").cast("string") != "").alias(c) for c in types])
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("column_type"), F.col(f"`{c}`").alias("filled"))
+                               for c, t in types.items()]))
+    return (counts.select(key, cells).join(layouts, key).where(F.array_contains("column_names", F.col("column_name")))
+            .select(key, "column_name", "column_type", "filled"))

@@ -35,6 +35,7 @@ def reference_sql() -> dict[str, str]:
         "split_listing": catalog.SPLIT_LISTING_SQL,
         "parse_filename": catalog.PARSE_FILENAME_SQL,
         "flatten_tree": catalog.FLATTEN_TREE_SQL,
+        "survey_folder_files": catalog.SURVEY_FOLDER_FILES_SQL,
         "survey_release_catalog": catalog.SURVEY_RELEASE_CATALOG_SQL,
         "permit_field_quality": permits.PERMIT_FIELD_QUALITY_SQL,
         "permit_quarantine": permits.PERMIT_QUARANTINE_SQL,

@@ -113,15 +113,13 @@ def classify_file_stream(spark: SparkSession, watch_dir: str, models: dict, lemm
     files that identifies records (their position in the file otherwise).
     """
     from brickyard.functions import text as TX
-    from brickyard.plans.classify import CCT_VERSION, wide_predictions
+    from brickyard.plans.classify import CCT_VERSION, score_all, wide_predictions
     from brickyard.sources.permit_csv import read_permit_files
     from brickyard.streaming.files import new_keyed_files, watch_files
-    from brickyard.textmodels import classifier as M
 
-    loaded = {k: M.load(p) for k, p in models.items()}
     ledger = Ledger(spark, os.path.join(store_root, "ledger"))
     table_root = os.path.join(store_root, "cm_models_cct")
-    lemma_map = TX.lemma_map(lemmas)
+    lemma = TX.lemma_lookup(lemmas)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         new = new_keyed_files(batch, ledger, "cct_files", file_name_of("path"))
@@ -131,15 +129,8 @@ def classify_file_stream(spark: SparkSession, watch_dir: str, models: dict, lemm
         data = read_permit_files(spark, files, encoding)
         key = F.col(record_key).cast("long") if record_key else F.col("row_id")
         texts = data.select(F.col("partition_key").alias("file_name"), key.alias("line_no"),
-                            TX.combine_description().alias("comb_desc"))
-        if lemma_map is not None:
-            texts = texts.withColumn("clean", TX.clean_text("comb_desc", lemma_map))
-        else:
-            texts = TX.clean_column(texts, "comb_desc", lemmas, "clean", keys=["file_name", "line_no"])
-        scored = texts
-        for (target, subset), model in sorted(loaded.items(), key=lambda kv: (kv[0][0], M.subset_label(kv[0][1]))):
-            scored = M.score(model, scored, "clean", f"{target}|{M.subset_label(subset)}")
-        wide = wide_predictions(scored, models, ["file_name", "line_no"]).select(
+                            TX.clean_text(TX.combine_description(), lemma).alias("clean"))
+        wide = wide_predictions(score_all(texts, models), models, ["file_name", "line_no"]).select(
             "file_name", "line_no", "subset", "Category", "Class", "Type", F.lit(CCT_VERSION).alias("cct_version"))
         ST.write_partitions(wide, table_root, "file_name", sort_cols=["line_no", "subset"])
         ledger.record(spark.createDataFrame([(k,) for _, k in new], "partition_key string"), "cct_files",

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 TERM_PATTERN = r"(?U)\w\w+"
 MAX_VOCABULARY = 1 << 30
+SHARED_TERMS = "_terms"
 
 TARGETS = ["Category", "Type", "Class"]
 SUBSETS = ["Chicago", None]
@@ -115,18 +116,18 @@ def vocabulary_size(model: PipelineModel) -> int:
     return len(model.stages[1].vocabulary)
 
 
-def score(model: PipelineModel, df: DataFrame, text_col: str, out: str = "predicted") -> DataFrame:
-    """Append the model's label for ``text_col`` as ``out``; intermediate columns are dropped."""
-    text_in = model.stages[0].getInputCol()
-    renamed = df.withColumn(text_in, F.col(text_col)) if text_in != text_col else df
-    before = set(renamed.columns)
-    scored = model.transform(renamed)
-    pred = predicted_column(model)
-    extra = [c for c in scored.columns if c not in before and c != pred]
-    scored = scored.drop(*extra).withColumnRenamed(pred, out)
-    if text_in != text_col and text_in not in df.columns:
-        scored = scored.drop(text_in)
-    return scored
+def score(models: dict[str, PipelineModel], df: DataFrame, text_col: str) -> DataFrame:
+    """Append each model's label for ``text_col`` under the model's name in ``models``.
+
+    The text is split into terms once for all models; intermediate columns are dropped.
+    """
+    scored = tokenizer(text_col, SHARED_TERMS).transform(df)
+    for name, model in models.items():
+        vectorizer = model.stages[1]
+        shared = vectorizer.copy({vectorizer.inputCol: SHARED_TERMS})
+        labelled = PipelineModel([shared, *model.stages[2:]]).transform(scored)
+        scored = labelled.select(*[F.col(f"`{c}`") for c in scored.columns], F.col(predicted_column(model)).alias(name))
+    return scored.drop(SHARED_TERMS)
 
 
 def save(model: PipelineModel, path: str) -> str:
@@ -146,4 +147,4 @@ def load(path: str) -> PipelineModel:
 
 
 def model_path(root: str, target: str, subset: str | None) -> str:
-    return os.path.join(root, f"bpsnlpmodel_{target.lower()}_{subset_label(subset).lower()}")
+    return os.path.join(root, f"permit_text_{target.lower()}_{subset_label(subset).lower()}")

@@ -1,5 +1,8 @@
+import pytest
+
 from brickyard.operators import listing as L
 from brickyard.operators import survey as S
+from brickyard.sources.store import column_profile
 
 ROOT = "https://example.test/p/"
 
@@ -27,6 +30,11 @@ def test_parse_listing_and_tree(spark):
     assert len(entries) == 7
     tree = sorted((r.parent_url, r.filename, r.depth) for r in L.flatten_tree(pages, ROOT).collect())
     assert tree == [(ROOT, "r.txt", 0), (ROOT + "A/", "so9508c.txt", 1), (ROOT + "A/B/", "x.txt", 2)]
+    below = {(r.folder, r.filename) for r in L.folder_files(pages, ROOT, ["A/"], recursive=True).collect()}
+    assert below == {("A/", "so9508c.txt"), ("A/", "x.txt")}
+    assert [r.filename for r in L.folder_files(pages, ROOT).collect()] == ["so9508c.txt"]
+    with pytest.raises(ValueError, match="a/"):
+        L.folder_files(pages, ROOT, ["A/", "a/"])
 
 
 LINES = [
@@ -58,3 +66,12 @@ def test_merge_header_cbsa_and_repeats(spark):
     df = spark.createDataFrame([("u/we2201c.txt", i, line) for i, line in enumerate(lines)],
                                "file_url string, line_no long, line string")
     assert S.merged_headers(df).first().id_columns == ["CBSA_Code", "Survey_Date", "x_y", "x_y_2"]
+
+
+def test_stored_survey_partitions_have_their_own_columns(spark, tmp):
+    lines = spark.createDataFrame([("u/so2411c.txt", i, line) for i, line in enumerate(LINES)],
+                                  "file_url string, line_no long, line string")
+    rows, columns = S.store_long_survey(lines, tmp + "/survey")
+    assert {r.column_name: (r.column_type, r.filled) for r in column_profile(rows, columns).collect()} == {
+        "line_no": ("bigint", 12), "value": ("string", 11),
+        **{c: ("string", 12) for c in ["Survey_Date", "State_Code", "County_Code", "Place_Name", "unit_group", "measure"]}}

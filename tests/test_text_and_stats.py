@@ -21,13 +21,12 @@ def test_clean_text_example(spark):
     assert [r.clean for r in out] == ["2 new house garage", "", "café ½ m² façade"]
 
 
-def test_clean_text_join_path_matches_inline(spark, monkeypatch):
-    lemmas = spark.createDataFrame([("houses", "house")], "token string, lemma string")
-    df = spark.createDataFrame([(1, "Two houses; one shed"), (2, None), (3, "houses houses")], "k long, t string")
-    inline = {r.k: r.clean for r in TX.clean_column(df, "t", lemmas, "clean").collect()}
-    monkeypatch.setattr(TX, "INLINE_DICTIONARY_LIMIT", 0)
-    joined = {r.k: r.clean for r in TX.clean_column(df, "t", lemmas, "clean", keys=["k"]).collect()}
-    assert inline == joined == {1: "two house one shed", 2: "", 3: "house house"}
+def test_large_dictionaries_are_looked_up_like_small_ones(spark):
+    lemmas = spark.range(5000).selectExpr("concat('w', id) token", "concat('l', id) lemma")
+    df = spark.createDataFrame([(1, "w17 w4999, W3"), (2, None), (3, "w5000 w17 w17")], "k long, t string")
+    clean = {r.k: r.clean for r in TX.clean_column(df, "t", lemmas).collect()}
+    assert clean == {1: "l17 l4999 l3", 2: "", 3: "w5000 l17 l17"}
+    assert TX.clean_column(df, "t", lemmas.limit(0)).where("k = 3").first().clean == "w5000 w17 w17"
 
 
 def test_combine_description(spark):
@@ -48,10 +47,10 @@ def test_classifier_learns_separable_labels_and_reloads(spark, tmp):
             ("pool install", "Pool"), ("swimming pool", "Pool"), ("pool deck", "Pool")] * 3
     df = spark.createDataFrame(rows, "DESCRIPTION_processed string, Class string")
     model = M.train(df, "Class")
-    scored = M.score(model, df, "DESCRIPTION_processed").collect()
+    scored = M.score({"predicted": model}, df, "DESCRIPTION_processed").collect()
     assert all(r.predicted == r.Class for r in scored)
     path = M.save(model, tmp + "/m")
-    again = M.score(M.load(path), df, "DESCRIPTION_processed").collect()
+    again = M.score({"predicted": M.load(path)}, df, "DESCRIPTION_processed").collect()
     assert [r.predicted for r in again] == [r.predicted for r in scored]
     assert sorted(M.model_labels(model)) == ["Fence", "Pool", "Roof"]
 
