@@ -30,10 +30,14 @@ from brickyard.functions.names import canonical_name
 from brickyard.operators import survey as S
 from brickyard.sources import store as ST
 from brickyard.sources.ledger import Ledger
+from brickyard.sources.permit_csv import list_files
 
 # Copies may keep old timestamps; a file counts as new however old it is.
 ANY_AGE = "36500d"
 
+# Registry source of the paths that the permit stream has dealt with.
+TAKEN_FILES = "permit_files_taken"
+
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -83,17 +87,24 @@ def new_keyed_files(batch: DataFrame, ledger: Ledger, source: str, key) -> list[
 def permit_file_stream(spark: SparkSession, watch_dir: str, store_root: str, checkpoint: str,
                        max_files: int = 4, encoding: str = "windows-1252",
                        ledger: Ledger | None = None, available_now: bool = True):
-    """Ingest weekly permit files as they land, each canonical key once."""
+    """Ingest weekly permit files as they land, each canonical key once, in order of their names.
+
+    The source hands files over by age.  A trigger therefore takes as many files as it was given, but those
+    that come first by name among all that wait in the folder.
+    """
     from brickyard.plans.ingest import RAW_SOURCE, ingest_weekly_files
     ledger = ledger or Ledger(spark, os.path.join(store_root, "ledger"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        new = new_keyed_files(batch, ledger, RAW_SOURCE, canonical_name(file_name_of("path")))
-        if not new:
-            return
-        files = spark.createDataFrame([(p,) for p, _ in new], "path string")
-        ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files, keys_are_new=True,
-                            file_keys=dict(new))
+        waiting = ledger.unseen(list_files(spark, watch_dir), TAKEN_FILES, "path")
+        first = waiting.select("path").orderBy(file_name_of("path"), "path").limit(batch.count()).collect()
+        taken = spark.createDataFrame(first, "path string")
+        new = new_keyed_files(taken, ledger, RAW_SOURCE, canonical_name(file_name_of("path")))
+        if new:
+            files = spark.createDataFrame([(p,) for p, _ in new], "path string")
+            ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files, keys_are_new=True,
+                                file_keys=dict(new))
+        ledger.record(taken.withColumnRenamed("path", "partition_key"), TAKEN_FILES, known_new=True)
 
     return run_to_completion(watch_files(spark, watch_dir, max_files), process, checkpoint, available_now)
 
