@@ -128,16 +128,16 @@ def survey_records(lines: DataFrame, max_fields: int | None = None) -> DataFrame
                          *[id_value(c).alias(c) for c in SURVEY_ID_COLUMNS], *measures)
 
 
-def melt(records: DataFrame) -> DataFrame:
-    """12 long rows per wide record: ``value, unit_group, measure`` (nulls kept)."""
+def melt(records: DataFrame, measures: list[str] = MEASURE_NAMES) -> DataFrame:
+    """Long rows per wide record, one per unit group and wanted measure: ``value, unit_group, measure`` (nulls kept)."""
     stacked = F.inline(F.array(*[
         F.struct(F.col(f"`{g}|{m}`").alias("value"), F.lit(g).alias("unit_group"), F.lit(m).alias("measure"))
-        for g, m in MEASURE_COLUMNS]))
+        for g, m in MEASURE_COLUMNS if m in measures]))
     return records.select("partition_key", "line_no", *SURVEY_ID_COLUMNS, stacked)
 
 
-def long_survey(lines: DataFrame) -> DataFrame:
-    return melt(survey_records(lines)).select(*LONG_COLUMNS)
+def long_survey(lines: DataFrame, measures: list[str] = MEASURE_NAMES) -> DataFrame:
+    return melt(survey_records(lines), measures).select(*LONG_COLUMNS)
 
 
 def store_long_survey(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:

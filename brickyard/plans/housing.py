@@ -11,7 +11,7 @@ from brickyard.functions import fields as rules
 from brickyard.functions import text as TX
 from brickyard.plans import classify
 from brickyard.plans.register import RECORD_COLUMNS, current_permits, permit_reports
-from brickyard.plans.survey import long_survey, survey_units
+from brickyard.plans.survey import survey_units
 from brickyard.session import scratch_path
 from brickyard.sources.tables import load_table, permit_records
 
@@ -52,7 +52,7 @@ def new_housing_and_survey(spark: SparkSession, tables_dir: str, store_root: str
     Both sides are aggregated before they are joined.
     """
     permits = labelled_permits(spark, tables_dir, store_root or scratch_path(spark, "new-housing"), models_root)
-    surveyed = (survey_units(long_survey(spark, tables_dir)).where("Place_Name is not null and Survey_Date is not null")
+    surveyed = (survey_units(spark, tables_dir).where("Place_Name is not null and Survey_Date is not null")
                 .groupBy(F.upper("Place_Name").alias("jurisdiction"), F.col("Survey_Date").alias("permit_month"), "unit_group")
                 .agg(F.sum(F.col("value").try_cast("bigint")).alias("survey_units")))
     return housing_counts(permits).join(surveyed, GROUP, "full_outer").select(

@@ -56,8 +56,9 @@ def survey_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.state_totals(long_survey(spark, tables_dir))
 
 
-def survey_units(long_rows: DataFrame) -> DataFrame:
-    return long_rows.where(F.col("measure") == "Units")
+def survey_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reported units in long form: 4 rows per record."""
+    return S.long_survey(survey_lines(spark, tables_dir), ["Units"])
 
 
 def pair_permits_with_survey(permits: DataFrame, units: DataFrame, use_fips: bool = False) -> DataFrame:
@@ -84,7 +85,7 @@ def pair_permits_with_survey(permits: DataFrame, units: DataFrame, use_fips: boo
 def permit_survey_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each permit paired with the survey unit rows of its place, unit group and month."""
     permits = aligned_fields_view(spark, tables_dir)
-    pairs = pair_permits_with_survey(permits, survey_units(long_survey(spark, tables_dir)))
+    pairs = pair_permits_with_survey(permits, survey_units(spark, tables_dir))
     return pairs.select("file_name", "line_no", "jurisdiction", "state", "unit_group", "permit_month",
                         "survey_file", "survey_line", "Place_Name", "survey_state_code", "survey_units")
 
@@ -92,7 +93,7 @@ def permit_survey_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_to_survey(spark: SparkSession, tables_dir: str, use_fips: bool = True) -> DataFrame:
     """Permits joined to survey unit rows, optionally also on state and county codes."""
     permits = aligned_fields_view(spark, tables_dir)
-    pairs = pair_permits_with_survey(permits, survey_units(long_survey(spark, tables_dir)), use_fips)
+    pairs = pair_permits_with_survey(permits, survey_units(spark, tables_dir), use_fips)
     return pairs.select("file_name", "line_no", "survey_file", "survey_line", "survey_units")
 
 
@@ -112,7 +113,7 @@ def permit_survey_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
          .groupBy("jurisdiction", "permit_month", "unit_group")
          .agg(F.count("*").alias("permit_count"),
               F.coalesce(F.sum("_x"), F.lit(0.0)).alias("units_total")))
-    units = survey_units(long_survey(spark, tables_dir))
+    units = survey_units(spark, tables_dir)
     s = (units.groupBy(F.upper("Place_Name").alias("jurisdiction"), F.col("Survey_Date").alias("permit_month"),
                        "unit_group")
          .agg(F.sum(F.col("value").try_cast("bigint")).alias("survey_units")))
