@@ -45,13 +45,24 @@ def bands_needed(similarity: float, rows: int = BAND_ROWS, found: float = FOUND)
     return math.ceil(math.log(1 - found) / math.log(1 - similarity**rows))
 
 
-def shingle_hashes(words: Words, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """A hash of the ``size`` words from each word on, letters lower-cased; the last ones are cut off."""
-    hashes = words.hashes(words.lowered())
-    out = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
-    for i in range(size):
-        out += hashes[i:i + len(out)] * np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 2**64) | 1)
-    return mix(out)
+class Shingles:
+    """The runs of ``SHINGLE_WORDS`` words of some texts, letters lower-cased.
+
+    ``hashes[i]`` is the run from word ``begins[i]`` to
+    word ``ends[i]``; the runs of text ``j`` are those from ``first[j]`` to ``first[j + 1]``, and none crosses texts.
+    """
+
+    def __init__(self, words: Words, size: int = SHINGLE_WORDS):
+        hashes, kept = words.hashes(words.lowered()), np.arange(len(words.starts))
+        n = max(0, len(kept) - size + 1)
+        out = np.zeros(n, np.uint64)
+        for i in range(size):
+            out += hashes[i:i + n] * np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 2**64) | 1)
+        begins, ends = kept[:n], kept[size - 1:]
+        text = np.searchsorted(words.first, begins, "right")
+        whole = ends < words.first[np.minimum(text, len(words.first) - 1)]
+        self.hashes, self.begins, self.ends = mix(out[whole]), begins[whole], ends[whole]
+        self.first = np.searchsorted(self.begins, words.first)
 
 
 class TemplateIndex:
@@ -59,10 +70,11 @@ class TemplateIndex:
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT):
         self.names = [name for name, _ in templates]
-        self.sets = [np.unique(shingle_hashes(Words([text]))) for _, text in templates]
+        self.sets = [np.unique(Shingles(Words([text])).hashes) for _, text in templates]
         if any(len(s) == 0 for s in self.sets):
             raise ValueError(f"a template needs {SHINGLE_WORDS} words")
         self.containment = containment
+        self.known = np.unique(np.concatenate(self.sets))
         # Size classes double; a window of twice the class overlaps the next by half, so a notice lies whole in one.
         classes = {1 << (len(s) - 1).bit_length() for s in self.sets}
         self.classes = []
@@ -87,38 +99,56 @@ class TemplateIndex:
             out = mix(out + keys[:, row])
         return out
 
-    def find(self, shingles: np.ndarray) -> list[tuple[int, int, int, float]]:
-        """Template, first shingle, last shingle and containment of each notice in one text or several joined ones."""
-        found: list[tuple[int, int, int, float]] = []
-        n = len(shingles)
-        for size, seeds, index in self.classes if n else ():
-            starts = np.arange(0, n, size)
+    def find(self, shingles: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """Template, first shingle, last shingle and containment of each notice.
+
+        The shingles of text ``j`` are those from ``first[j]`` to ``first[j + 1]``.  Windows start anew at each text,
+        so what is found in a text does not depend on its neighbours.
+        """
+        # Only a text that shares a shingle with a template can share a band with it.
+        places = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        seen = np.concatenate(([0], np.cumsum(self.known[places] == shingles)))
+        texts = np.flatnonzero(seen[first[1:]] > seen[first[:-1]])
+        if not len(texts):
+            return []
+        lengths = first[texts + 1] - first[texts]
+        borders = np.concatenate(([0], np.cumsum(lengths)))
+        at = np.arange(borders[-1]) + np.repeat(first[texts] - borders[:-1], lengths)
+        shingles = shingles[at]
+        hits: set[tuple[int, int, int]] = set()
+        for size, seeds, index in self.classes:
+            halves = -(-lengths // size)
+            text = np.repeat(np.arange(len(texts)), halves)
+            starts = borders[text] + size * (np.arange(len(text)) - np.repeat(np.cumsum(halves) - halves, halves))
+            stops = np.minimum(starts + 2 * size, borders[text + 1])
+            alone = np.append(text[1:] != text[:-1], True)
             wanted = {band: np.array(sorted(k for b, k in index if b == band), np.uint64) for band in range(len(seeds) // BAND_ROWS)}
             lows = []
-            hits: set[tuple[int, int]] = set()
             for seed in seeds:
                 half = np.minimum.reduceat(mix(shingles ^ seed), starts)
-                lows.append(np.minimum(half, np.append(half[1:], half[-1])))
+                lows.append(np.where(alone, half, np.minimum(half, np.append(half[1:], half[-1]))))
                 if len(lows) % BAND_ROWS == 0:
                     band = len(lows) // BAND_ROWS - 1
                     keys = self._keys(np.array(lows[-BAND_ROWS:]))[0]
                     for window in np.flatnonzero(np.isin(keys, wanted[band])):
-                        hits.update((int(window), t) for t in index[band, int(keys[window])])
-            for window, template in hits:
-                begin, end = window * size, min(n, (window + 2) * size)
-                places = np.flatnonzero(np.isin(shingles[begin:end], self.sets[template]))
-                share = len(np.unique(shingles[begin:end][places])) / len(self.sets[template])
-                if share >= self.containment:
-                    first, last = begin + int(places[0]), begin + int(places[-1])
-                    found.append((template, first, last, share))
-        # Neighbouring windows see the same notice, one of them perhaps only in part.
-        kept: list[tuple[int, int, int, float]] = []
-        for notice in sorted(found, key=lambda f: (f[0], f[1], -f[3])):
-            if not kept or kept[-1][0] != notice[0] or notice[1] > kept[-1][2]:
-                kept.append(notice)
-            elif notice[3] > kept[-1][3]:
-                kept[-1] = notice
-        return sorted(kept, key=lambda f: (f[1], f[0]))
+                        hits.update((int(starts[window]), int(stops[window]), t) for t in index[band, int(keys[window])])
+        matched = []
+        for begin, end, template in hits:
+            places = begin + np.flatnonzero(np.isin(shingles[begin:end], self.sets[template]))
+            share = len(np.unique(shingles[places])) / len(self.sets[template])
+            if share >= self.containment:
+                matched.append((-share * len(self.sets[template]), -share, begin, template, places))
+        # Neighbouring windows see the same notice, and licenses share wording: each shingle counts for the notice that
+        # explains most of them.
+        taken = np.zeros(len(shingles), bool)
+        found = []
+        for _, _, _, template, places in sorted(matched, key=lambda m: m[:4]):
+            places = places[~taken[places]]
+            share = len(np.unique(shingles[places])) / len(self.sets[template])
+            if share >= self.containment:
+                taken[places] = True
+                found.append((template, int(at[places[0]]), int(at[places[-1]]), share))
+        return sorted(found, key=lambda f: (f[1], f[0]))
 
 
 RESULT = "doc_id long, license string, start long, end long, containment double"
@@ -139,18 +169,13 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
             ids = batch.column(0).to_pylist()
             for first, texts in slices(x.as_py() for x in batch.column(1)):
                 words = Words(texts)
-                shingles = shingle_hashes(words)
-                # All texts of a slice are searched at once; shingles that cross from one to the next match nothing.
-                doc_of = np.searchsorted(words.first, np.arange(len(shingles)), "right") - 1
-                crossing = np.arange(len(shingles)) + SHINGLE_WORDS > words.first[doc_of + 1]
-                shingles = np.where(crossing, mix(np.arange(len(shingles), dtype=np.uint64)), shingles)
+                shingles = Shingles(words)
                 rows = []
-                for template, begin, end, share in index.value.find(shingles):
-                    doc = int(doc_of[begin])
-                    if doc == doc_of[end]:
-                        offset = int(words.offsets[doc])
-                        rows.append((ids[first + doc], names[template], int(words.starts[begin]) - offset,
-                                     int(words.ends[end + SHINGLE_WORDS - 1]) - offset, share))
+                for template, begin, end, share in index.value.find(shingles.hashes, shingles.first):
+                    doc = int(np.searchsorted(shingles.first, begin, "right")) - 1
+                    offset = int(words.offsets[doc])
+                    rows.append((ids[first + doc], names[template], int(words.starts[shingles.begins[begin]]) - offset,
+                                 int(words.ends[shingles.ends[end]]) - offset, share))
                 columns = list(zip(*rows)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()))],

@@ -201,3 +201,10 @@ def test_license_notices_are_found_wherever_they_stand(spark):
     got = {(r.doc_id, r.license, r.start, r.end) for r in license_windows.license_notices(table(spark, texts)).collect() if r.containment == 1}
     assert want <= got
     assert 1 - (1 - 0.3) ** license_windows.bands_needed(0.3, 1) >= license_windows.FOUND
+
+
+def test_license_notices_do_not_depend_on_neighbouring_texts(spark):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    texts = [notice] * 100 + [prose(5, 9) + " " + notice] * 20
+    rows = license_windows.license_notices(table(spark, texts).coalesce(1)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(120)) and {r.license for r in rows} == {"GPL-3.0"}
