@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.words import Words, mix, slices
+from brickyard.llm.words import Words, mix, slices, span_hashes
 from brickyard.sources.tables import load_table
 
 SHINGLE_WORDS = 5
@@ -25,17 +25,56 @@ CONTAINMENT = 0.75
 FOUND = 0.9999
 BAND_ROWS = 1
 
-#: Notices by license, in the wording that its steward recommends or that is in common use.
+_GPL_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public "
+    "License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.")
+_GPL_OLD_HEADER = (
+    "This {2} is free software; you can redistribute it and/or modify it under the terms of the GNU {0}General Public "
+    "License as published by the Free Software Foundation; either version {1} of the License, or (at your option) any later version.")
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:")
+_BSD_TWO = (
+    _BSD_TERMS + " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+#: Notices by license: short ones in common use, the headers that stewards recommend for source files, and longer passages.
 TEMPLATES = (
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", _GPL_HEADER.format("Affero ", 3)),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+                   "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+                   '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+                   "specific language governing permissions and limitations under the License."),
+    ("BSD", _BSD_TERMS),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-2-Clause", _BSD_TWO),
+    ("BSD-3-Clause", _BSD_TWO + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                                "or promote products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", _GPL_OLD_HEADER.format("", 2, "program")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", _GPL_HEADER.format("", 3)),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", _GPL_OLD_HEADER.format("Lesser ", 2.1, "library")),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", _GPL_HEADER.format("Lesser ", 3)),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
+    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+            'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+            "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+            "this permission notice shall be included in all copies or substantial portions of the Software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
@@ -45,15 +84,32 @@ def bands_needed(similarity: float, rows: int = BAND_ROWS, found: float = FOUND)
     return math.ceil(math.log(1 - found) / math.log(1 - similarity**rows))
 
 
+def _signs() -> np.ndarray:
+    """Whether a code point is punctuation or space; the last entry stands for all higher ones."""
+    out = np.zeros(0x2071, bool)
+    out[:128] = [not chr(c).isalnum() for c in range(128)]
+    out[0xA0:0xC0] = [not chr(c).isalnum() for c in range(0xA0, 0xC0)]
+    out[0x2000:0x2070] = True
+    return out
+
+
+SIGNS = _signs()
+
+
 class Shingles:
-    """The runs of ``SHINGLE_WORDS`` words of some texts, letters lower-cased.
+    """The runs of ``SHINGLE_WORDS`` words of some texts, without regard to case and to punctuation around words.
 
-    ``hashes[i]`` is the run from word ``begins[i]`` to
+    Words of punctuation alone, such as comment marks, do not count.  ``hashes[i]`` is the run from word ``begins[i]`` to
     word ``ends[i]``; the runs of text ``j`` are those from ``first[j]`` to ``first[j + 1]``, and none crosses texts.
     """
 
     def __init__(self, words: Words, size: int = SHINGLE_WORDS):
-        hashes, kept = words.hashes(words.lowered()), np.arange(len(words.starts))
+        inner = ~SIGNS[np.minimum(words.codes, len(SIGNS) - 1)]
+        places = np.flatnonzero(inner)
+        sums = np.concatenate(([0], np.cumsum(inner)))
+        before, after = sums[words.starts], sums[words.ends]
+        kept = np.flatnonzero(after > before)
+        hashes = span_hashes(words.lowered(), places[before[kept]], places[after[kept] - 1] + 1)
         n = max(0, len(kept) - size + 1)
         out = np.zeros(n, np.uint64)
         for i in range(size):

@@ -203,6 +203,18 @@ def test_license_notices_are_found_wherever_they_stand(spark):
     assert 1 - (1 - 0.3) ** license_windows.bands_needed(0.3, 1) >= license_windows.FOUND
 
 
+def test_license_headers_are_found_with_comment_marks(spark):
+    apache = ('# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance\n'
+              "# with the License.")
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+           "published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:")
+    texts = [apache, gpl.format(2), gpl.format(3), bsd, "Licensed under the Apache License, Version 2.0, and more"]
+    got = [(r.doc_id, r.license) for r in license_windows.license_notices(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [(0, "Apache-2.0"), (1, "GPL-2.0"), (2, "GPL-3.0"), (3, "BSD"), (4, "Apache-2.0")]
+
+
 def test_license_notices_do_not_depend_on_neighbouring_texts(spark):
     notice = "This work is licensed under the GNU General Public License, version 3."
     texts = [notice] * 100 + [prose(5, 9) + " " + notice] * 20
