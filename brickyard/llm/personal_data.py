@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.  Every token with an
 ``@`` or at least seven digits is also a node of a random field over its document.  A node's own potential comes from its shape.
-Nodes in sequence are linked, and so are distant nodes that repeat each other or share their last seven digits or their
-local part.  Loopy message passing over these links labels a token that no pattern matches, such as a phone number written
-without its country code, when the same number is recognised elsewhere in the document.
+Nodes in sequence are linked.  Nodes that repeat each other or share their last seven digits or their local part are
+each linked to one shared node.  What a pattern matches is fixed to its kind, and so is the shared node of its group.  Loopy
+message passing over these links labels a token that no pattern matches, such as a phone number written without its country
+code, when the same number is recognised elsewhere in the document, however often and however far away it is repeated.
 
 The potentials are log ratios counted on a bounded sample of documents (``SAMPLE_ROWS``), labelled by the patterns.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,6 +32,7 @@ SAMPLE_ROWS = 20_000
 SIMILAR_DIGITS = 7
 STEPS = 12
 DAMPING = 0.3
+NEVER = -1e9  # log potential of the other kinds at a node whose kind is known, beyond what any number of links can add
 
 # A start inside a run of digits can only match if the start of the run does, so looking back changes no match.
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
@@ -85,7 +88,7 @@ def _nodes(text: str) -> list[tuple[int, int, str, str]]:
         for match in AT_WORD.finditer(text):
             word = match.group().lower()
             local, _, domain = word.partition("@")
-            nodes.append((*match.span(), "@." if "." in domain else "@", "@" + local))
+            nodes.append((*match.span(), "@." if "." in domain else "@", "@" + local if local else word + "@"))
     first = DIGIT.search(text)
     if first:
         for match in NUMBER.finditer(text, max(0, first.start() - 1)):
@@ -98,9 +101,17 @@ def _nodes(text: str) -> list[tuple[int, int, str, str]]:
     return nodes
 
 
-def _label(node: tuple, spans: list[Span]) -> int:
-    """The kind of the pattern match that overlaps a node."""
-    return next((kind for kind, start, end in spans if start < node[1] and node[0] < end), OTHER)
+def _labels(nodes: list[tuple], spans: list[Span]) -> list[int]:
+    """The kind of the pattern match that overlaps each node, the first kind if several do."""
+    labels = [OTHER] * len(nodes)
+    for kind in reversed(range(OTHER)):
+        own = [s for s in spans if s[0] == kind]
+        starts = [s[1] for s in own]
+        for i, node in enumerate(nodes if own else ()):
+            before = bisect_left(starts, node[1])
+            if before and own[before - 1][2] > node[0]:
+                labels[i] = kind
+    return labels
 
 
 def _links(nodes: list[tuple]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
@@ -126,7 +137,7 @@ def learn_potentials(docs: DataFrame, max_rows: int = SAMPLE_ROWS) -> dict:
                 text = text.as_py() or ""
                 nodes = _nodes(text)
                 spans = pattern_spans(text) if nodes else []
-                labels = [_label(n, spans) for n in nodes]
+                labels = _labels(nodes, spans)
                 # A token like one that a pattern matches counts as of its kind, however it is written.
                 kinds = {n[3]: label for n, label in zip(nodes, labels) if label != OTHER}
                 labels = [kinds.get(n[3], OTHER) if label == OTHER else label for n, label in zip(nodes, labels)]
@@ -161,18 +172,41 @@ def _unseen() -> np.ndarray:
     return np.array([0.1] * OTHER + [1.0])
 
 
-def field_labels(graphs: list[list[tuple]], potentials: dict) -> np.ndarray:
-    """Beliefs of all nodes of several documents after loopy message passing, one row per node."""
+def _groups(nodes: list[tuple], labels: list[int]) -> list[tuple[list[int], int]]:
+    """Places of the nodes that are alike, and the kind that patterns give most of them, ``OTHER`` if none."""
+    groups: dict[str, list[int]] = {}
+    for i, node in enumerate(nodes):
+        groups.setdefault(node[3], []).append(i)
+    out = []
+    for places in groups.values():
+        if len(places) > 1:
+            kinds = Counter(labels[i] for i in places if labels[i] != OTHER)
+            out.append((places, min(kinds, key=lambda k: (-kinds[k], k)) if kinds else OTHER))
+    return out
+
+
+def field_labels(graphs: list[list[tuple]], labels: list[list[int]], potentials: dict) -> np.ndarray:
+    """Beliefs of all nodes of several documents after loopy message passing, one row per node.
+
+    ``labels`` has the kind that a pattern gives each node, or ``OTHER``.
+    """
     unseen = np.log(_unseen() / _unseen().sum())
-    own = np.array([potentials["shapes"].get(n[2], unseen) for nodes in graphs for n in nodes]).reshape(-1, OTHER + 1)
+    known = np.where(np.eye(OTHER + 1, dtype=bool), 0.0, NEVER)
+    own = [potentials["shapes"].get(n[2], unseen) if label == OTHER else known[label]
+           for nodes, kinds in zip(graphs, labels) for n, label in zip(nodes, kinds)]
+    size = len(own)
     sources, targets, tables, base = [], [], [], 0
-    for nodes in graphs:
-        for name, links in zip(("sequence", "likeness"), _links(nodes)):
-            for i, j in links:
-                sources += [base + i, base + j]
-                targets += [base + j, base + i]
-                tables += [name == "likeness"] * 2
+    for nodes, kinds in zip(graphs, labels):
+        links = [(base + i, base + i + 1, False) for i in range(len(nodes) - 1)]
+        for places, kind in _groups(nodes, kinds):
+            links += [(base + i, len(own), True) for i in places]
+            own.append(np.zeros(OTHER + 1) if kind == OTHER else known[kind])
+        for i, j, alike in links:
+            sources += [i, j]
+            targets += [j, i]
+            tables += [alike] * 2
         base += len(nodes)
+    own = np.array(own).reshape(-1, OTHER + 1)
     if sources:
         source, target = np.array(sources), np.array(targets)
         back = np.arange(len(source)) ^ 1  # the same link in the other direction
@@ -185,6 +219,7 @@ def field_labels(graphs: list[list[tuple]], potentials: dict) -> np.ndarray:
             new -= np.logaddexp.reduce(new, axis=1, keepdims=True)
             sent = DAMPING * sent + (1 - DAMPING) * new
         np.add.at(own, target, sent)
+    own = own[:size]
     return np.exp(own - np.logaddexp.reduce(own, axis=1, keepdims=True)) if len(own) else own
 
 
@@ -192,12 +227,13 @@ def find_spans(texts: list[str], potentials: dict) -> list[tuple[list[Span], lis
     """For each text the pattern spans, and all spans with those that the random field adds."""
     base = [pattern_spans(t) for t in texts]
     graphs = [_nodes(t) for t in texts]
-    beliefs, at, out = field_labels(graphs, potentials), 0, []
-    for spans, nodes in zip(base, graphs):
+    labels = [_labels(nodes, spans) for nodes, spans in zip(graphs, base)]
+    beliefs, at, out = field_labels(graphs, labels, potentials), 0, []
+    for spans, nodes, matched in zip(base, graphs, labels):
         more = []
-        for node, belief in zip(nodes, beliefs[at:at + len(nodes)]):
+        for node, label, belief in zip(nodes, matched, beliefs[at:at + len(nodes)]):
             kind = int(belief.argmax())
-            if kind != OTHER and belief[kind] > 0.5 and _label(node, spans) == OTHER:
+            if kind != OTHER and belief[kind] > 0.5 and label == OTHER:
                 more.append((kind, node[0], node[1]))
         at += len(nodes)
         out.append((spans, sorted(spans + more)))

@@ -104,6 +104,16 @@ def test_personal_data_patterns_and_repeated_tokens(spark):
     assert masked[0] == "Call [phone] or [email]. Later [phone] again." and masked[3] is None
 
 
+def test_every_repeat_of_a_recognised_number_is_found(spark):
+    # Made-up numbers; the repeats have a form that the sample does not hold.
+    sample = table(spark, [f"call +1 974 555 {i:04} or 974 555 {i:04}, order {i * 7919 + 10**8}" for i in range(200)])
+    potentials = personal_data.learn_potentials(sample.select("text"))
+    for repeats in (1, 3, 30, 300):
+        text = "+1 974 555 3436" + " or (974)-555.3436" * repeats + " not 123456789"
+        (_, spans), = personal_data.find_spans([text], potentials)
+        assert len(spans) == repeats + 1 and {s[0] for s in spans} == {3}
+
+
 def test_secrets_and_entropy(spark):
     # Made-up strings in the form of credentials.
     texts = ["Token: 'abcdefghijkl' and AKIA" + "Q" * 14, "x 0123456789abcdef0 y", "key q8Zr3Kx0PvL7mT2nWb9YcD5e here",
