@@ -9,6 +9,8 @@ string's character class.  Allow-listed forms, such as identifiers known to be p
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +23,53 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
+MISSED = 0.01  # share of random strings of one window's length that fall below the threshold of their class
+
+
+def _partitions(total: int, largest: int) -> Iterator[list[int]]:
+    """All ways to write ``total`` as a sum of falling positive numbers."""
+    if total == 0:
+        yield []
+    for part in range(min(total, largest), 0, -1):
+        for rest in _partitions(total - part, part):
+            yield [part, *rest]
+
+
+def least_entropy(letters: int, missed: float = MISSED, window: int = WINDOW) -> float:
+    """The entropy in bits that all but a share ``missed`` of random strings over so many letters reach."""
+    chances = []
+    for counts in _partitions(window, window):
+        if len(counts) <= letters:
+            strings = math.perm(letters, len(counts)) * math.factorial(window)
+            for same in Counter(counts).values():
+                strings //= math.factorial(same)
+            strings //= math.prod(map(math.factorial, counts))
+            entropy = math.log2(window) - sum(c * math.log2(c) for c in counts) / window
+            chances.append((entropy, strings / letters**window))
+    below = 0.0
+    for entropy, chance in sorted(chances):
+        below += chance
+        if below > missed:
+            return entropy - 1e-9  # sums of the same terms in another order differ in the last digits
+    return math.log2(window)
+
+
 #: Character classes of candidate strings, the alphabet each is counted over, and the least entropy in bits of a secret.
 CLASSES = (
-    ("hex", r"^[0-9A-Fa-f-]+$", "0123456789ABCDEFabcdef-", 3.2),
-    ("upper", r"^[0-9A-Z_-]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_-", 3.7),
-    ("mixed", r"^.+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.9),
+    ("hex", r"^[0-9A-Fa-f-]+$", "0123456789ABCDEFabcdef-", least_entropy(16)),
+    ("upper", r"^[0-9A-Z_-]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_-", least_entropy(36)),
+    ("lower", r"^[0-9a-z_-]+$", "0123456789abcdefghijklmnopqrstuvwxyz_-", least_entropy(36)),
+    ("mixed", r"^.+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", least_entropy(62)),
 )
 #: A candidate holds digits and letters; words joined by hyphens or underscores do not.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[0-9+/_=-]{0,40}[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-#: Forms that look random and are public: UUIDs, checksums with their algorithm named, and paths.
+#: Forms that look random and are public: UUIDs, checksums with their algorithm named, paths, and names of words with numbers
+#: after them.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^(md5|sha1|sha256|sha384|sha512)[-_=]",
     r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$",
+    r"^(?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+(?:[_/-](?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+)+$",
 )
 
 

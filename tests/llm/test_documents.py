@@ -128,6 +128,18 @@ def test_secrets_and_entropy(spark):
     assert abs(row.first().e - best) < 1e-9
 
 
+def test_random_strings_of_every_alphabet_are_secrets(spark):
+    # Made-up random strings, not real credentials.
+    rng = random.Random(3)
+    digits, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    for letters in (digits + lower, digits + lower.upper(), digits + lower + lower.upper()):
+        values = ["".join(rng.choices(letters, k=18)) + "7" + letters[-1] for _ in range(500)]
+        rows = secrets.secret_spans(table(spark, [f"see {v} here" for v in values])).collect()
+        assert sum(bool(r.random or r.known) for r in rows) >= 480
+    names = ["see my-long-article-title-2021 or release_notes_version_12_final here"]
+    assert secrets.secret_spans(table(spark, names)).first().random == []
+
+
 def test_packing_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
 
