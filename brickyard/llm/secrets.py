@@ -61,13 +61,15 @@ CLASSES = (
     ("lower", r"^[0-9a-z_-]+$", "0123456789abcdefghijklmnopqrstuvwxyz_-", least_entropy(36)),
     ("mixed", r"^.+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", least_entropy(62)),
 )
-#: A candidate holds digits and letters; words joined by hyphens or underscores do not.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[0-9+/_=-]{0,40}[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: A candidate holds digits and letters; words joined by hyphens or underscores do not.  An equals sign parts a name from its
+#: value, so it only belongs to a candidate as padding at the end.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?<!(?:md5|sha1|sha256|sha384|sha512)=)(?=[A-Za-z0-9+/_-]{20})"
+             r"(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]++={0,2}+")
 #: Forms that look random and are public: UUIDs, checksums with their algorithm named, paths, and names of words with numbers
 #: after them.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^(md5|sha1|sha256|sha384|sha512)[-_=]",
+    r"^(md5|sha1|sha256|sha384|sha512)[-_]",
     r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$",
     r"^(?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+(?:[_/-](?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+)+$",
 )
@@ -131,14 +133,25 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
 
 
 def is_random(value: Column) -> Column:
-    """Whether a candidate's entropy reaches the threshold of its class, unless it is allow-listed."""
-    judged = F.lit(False)
-    for _, pattern, alphabet, least in reversed(CLASSES):
-        judged = F.when(value.rlike(pattern), window_entropy(value, alphabet) >= least).otherwise(judged)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    return F.when(allowed, F.lit(False)).otherwise(judged)
+    """Whether a candidate's entropy reaches the threshold of its class, unless it is allow-listed.
+
+    Parts between slashes are judged each on its own, so that a path does not hide a token in it.  A slash is also a letter of
+    Base64: a candidate without a part as long as a window is judged as a whole.
+    """
+    def judge(part: Column) -> Column:
+        judged = F.lit(False)
+        for _, pattern, alphabet, least in reversed(CLASSES):
+            judged = F.when(part.rlike(pattern), window_entropy(part, alphabet) >= least).otherwise(judged)
+        allowed = F.lit(False)
+        for pattern in ALLOWED:
+            allowed = allowed | part.rlike(pattern)
+        return F.when(allowed, F.lit(False)).otherwise(judged)
+
+    def long_parts(value: Column) -> Column:
+        return F.filter(F.split(value, "/"), lambda part: F.length(part) >= WINDOW)
+
+    judged = let(long_parts(value), lambda parts: F.when(F.size(parts) > 0, parts).otherwise(F.array(value)))
+    return F.exists(judged, lambda part: part.rlike("[0-9]") & part.rlike("[A-Za-z]") & judge(part))
 
 
 def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

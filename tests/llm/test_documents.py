@@ -140,6 +140,15 @@ def test_random_strings_of_every_alphabet_are_secrets(spark):
     assert secrets.secret_spans(table(spark, names)).first().random == []
 
 
+def test_secrets_after_long_names_and_paths(spark):
+    # Made-up random strings, not real credentials.
+    value = "k3v9q0x7m2zt8w4hb6r1yc5nd0pj"
+    texts = [f"REACT_APP_PRODUCTION_BACKEND_API_ACCESS_CREDENTIAL={value}", f"/srv/data/shared/folder/of/some/service/config/{value}",
+             "aZ3k9Qw/Lm8Xc2Vb7Nq/R5tYp1Ds", "/srv/data/shared/folder/of/some/service/config/version2", f"sha256={value}"]
+    got = {r.doc_id: [s.value for s in r.random] for r in secrets.secret_spans(table(spark, texts)).collect()}
+    assert got == {0: [value], 1: [texts[1]], 2: [texts[2]], 3: [], 4: []}
+
+
 def test_packing_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
 
