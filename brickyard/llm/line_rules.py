@@ -90,14 +90,16 @@ def _covered(words: Column, keys: Column, bits: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is not running text."""
     size = F.length(line)
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
+    # Vowel signs and accents are marks, and belong to the letters; white space and joiners are neither text nor signs.
+    letters = F.length(F.regexp_replace(line, r"[^\p{L}\p{M}]+", ""))
+    visible = F.length(F.regexp_replace(line, r"[\s\p{Z}\p{Cf}]+", ""))
     signs = F.regexp_count(line, F.lit(r"[#*$%&|<>!]"))
     capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]+", ""))
     lower = F.lower(line)
     phrase = F.lit(False)
     for text in BOILERPLATE:
         phrase = phrase | F.contains(lower, F.lit(text))
-    return (signs * 12 > size) | (letters * 2 < size) | ((letters >= 20) & (capitals * 2 > letters)) \
+    return (signs * 12 > size) | (letters * 2 < visible) | ((letters >= 20) & (capitals * 2 > letters)) \
         | line.rlike(NAVIGATION) | (phrase & (size < 200))
 
 

@@ -89,6 +89,12 @@ def test_line_rules_match_brute_force(spark, odd_texts):
     assert [r.kept for r in line_rules.judge_documents(table(spark, [menu, prose(7, 90)])).orderBy("doc_id").collect()] == [False, True]
 
 
+def test_lines_with_vowel_signs_or_indents_are_text(spark):
+    lines = ["यह किताब मेरी है और मैं इसे हर दिन पढ़ती हूँ।", "हम लोग कल सुबह जल्दी उठे और नदी के किनारे गए।", " " * 60 + "A line that stands far to the right."]
+    rows = spark.createDataFrame([(x,) for x in [*lines, "12 34 56 78 ab"]], "line string")
+    assert [r.fails for r in rows.select(line_rules.line_fails(F.col("line")).alias("fails")).collect()] == [False, False, False, True]
+
+
 def test_personal_data_patterns_and_repeated_tokens(spark):
     # Made-up addresses and numbers.
     texts = ["Call +1 (974) 555-3436 or a.b@x.example.com. Later 974-555-3436 again.", "id 1234567 and 10.1.2.3, not 10.1.2.999",
