@@ -65,14 +65,13 @@ CLASSES = (
 #: value, so it only belongs to a candidate as padding at the end.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?<!(?:md5|sha1|sha256|sha384|sha512)=)(?=[A-Za-z0-9+/_-]{20})"
              r"(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]++={0,2}+")
-#: Forms that look random and are public: UUIDs, checksums with their algorithm named, paths, and names of words with numbers
-#: after them.
+#: Forms that look random and are public: UUIDs, and checksums with their algorithm named.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^(md5|sha1|sha256|sha384|sha512)[-_]",
-    r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$",
-    r"^(?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+(?:[_/-](?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+)+$",
 )
+#: One part of a name: a word with numbers after it.
+NAME_PART = r"^([A-Z]?[a-z]+|[A-Z]*)[0-9]*$"
 
 
 def let(value: Column, body) -> Column:
@@ -132,6 +131,17 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
         lambda state: F.lit(math.log2(window)) - state["least"] / window))
 
 
+def is_name(value: Column) -> Column:
+    """Whether a string is a path in lower case, or words with numbers after them, joined by hyphens, underscores or slashes.
+
+    The parts are tested one by one: Java's patterns recurse over a repeated group, so a string of many parts would
+    exhaust the stack of the task.
+    """
+    path = value.rlike("^[a-z0-9_/-]+$") & value.rlike("[a-z0-9_-]/") & ~value.contains("//")
+    parts = F.split(value, "[_/-]")
+    return path | ((F.size(parts) > 1) & F.forall(parts, lambda part: part.rlike(NAME_PART)))
+
+
 def is_random(value: Column) -> Column:
     """Whether a candidate's entropy reaches the threshold of its class, unless it is allow-listed.
 
@@ -142,7 +152,7 @@ def is_random(value: Column) -> Column:
         judged = F.lit(False)
         for _, pattern, alphabet, least in reversed(CLASSES):
             judged = F.when(part.rlike(pattern), window_entropy(part, alphabet) >= least).otherwise(judged)
-        allowed = F.lit(False)
+        allowed = is_name(part)
         for pattern in ALLOWED:
             allowed = allowed | part.rlike(pattern)
         return F.when(allowed, F.lit(False)).otherwise(judged)
@@ -183,9 +193,14 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(spans: Column, kind: str) -> Column:
+    number = KINDS.index(kind)
+    return F.size(F.filter(spans, lambda span: span["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+
 def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a checksum of the pattern spans, and all spans."""
     found = secret_spans(load_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [_count(F.col("known"), kind) for kind in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("known")), 256).alias("base_sha256"),
                         _joined(F.array_sort(F.concat("known", "random"))).alias("spans"))
