@@ -166,11 +166,16 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _forest(nodes: DataFrame) -> DataFrame:
-    """``tree`` and ``node`` of every tree with several nodes; of trees with the same nodes one is kept."""
+    """``tree`` and ``node`` of every tree with several nodes; of trees with the same nodes one is kept.
+
+    Most shingles are in one set only, so these are dropped by a plain count before anything else is worked out.
+    """
     places = nodes.select("node", F.explode("places").alias("tree"))
+    repeated = places.groupBy("tree").count().where("count > 1").select("tree")
+    places = _stored(places.join(repeated, "tree"), "repeated-places")
     halves = [F.shiftrightunsigned(F.xxhash64("node", F.lit(salt)), 32) for salt in range(3)]
     trees = places.groupBy("tree").agg(F.count("*").alias("n"), *[F.sum(h).alias(f"print_{i}") for i, h in enumerate(halves)]) \
-        .where("n > 1").groupBy("n", "print_0", "print_1", "print_2").agg(F.min("tree").alias("tree")).select("tree")
+        .groupBy("n", "print_0", "print_1", "print_2").agg(F.min("tree").alias("tree")).select("tree")
     return places.join(trees, "tree")
 
 
@@ -213,11 +218,9 @@ def _proposed(pages: DataFrame, only_best: bool) -> DataFrame:
 
 
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    pairs = _stored(pairs, "pairs")
+    """The stored pairs whose full sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles array<long>")
-                   .distinct(), "full-sets")
+    sets = _stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles array<long>"), "full-sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -243,9 +246,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.min("doc_id").alias("node"), F.first("counts").alias("counts"), F.first("places").alias("places")), "nodes")
     forest = _stored(_forest(nodes), "forest")
 
-    links = _links(_proposed(_pages(forest, nodes, None), True), docs)
+    pairs = _stored(_proposed(_pages(forest, nodes, None), True), "best-pairs")
+    links = _links(pairs, docs)
     labels = _stored(connected_components(links), "components")
-    more = _links(_proposed(_pages(forest, nodes, labels), False), docs)
+    others = _stored(_proposed(_pages(forest, nodes, labels), False).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    more = _links(others, docs)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
