@@ -38,6 +38,18 @@ def test_positions_hold_when_the_cluster_grows_during_a_read(spark, tmp):
     assert table._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
 
 
+def test_records_are_numbered_in_place(spark, tmp):
+    sizes = {"a.csv": 25_003, "b.csv": 1, "c.csv": 9_999, "d.csv": 0, "e.csv": 30_000}
+    for name, size in sizes.items():
+        put(tmp, name, "PMT_ID,PMT_DESCRP\n" + "".join(f'{i},"x\ny"\n' for i in range(size)))
+    table = permit_csv.read_permits(spark, tmp)
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert table.where("cast(PMT_ID as long) <> row_id").count() == 0
+    got = {r[0]: r[1] for r in table.groupBy("partition_key").agg(F.max("row_id") + 1).collect()}
+    assert got == {name: size for name, size in sizes.items() if size}
+    assert table.where("PMT_ID = '7'").select("row_id").distinct().collect() == [(7,)]
+
+
 def test_missing_folders_are_skipped_and_odd_headers_read(spark, tmp):
     put(os.path.join(tmp, "a"), "x.csv", 'PMT_ID,"two\nlines",SIZE 5"\n1,2,3\n')
     table = permit_csv.read_permits(spark, [os.path.join(tmp, "a"), os.path.join(tmp, "none")])
