@@ -8,12 +8,17 @@ more output columns.  Several versions of a field can be active at once; a
 Every model returns Spark ``Column`` expressions rather than a new DataFrame,
 so all active versions of all fields are computed in one projection of one
 scan, and aligning the fields of a combination needs no join.
+
+A *table model* is a version that cannot judge a record by itself, for example
+one that needs the median of its file.  It receives the whole permit table, or as a
+pandas function the whole table of each file, and its outputs are joined to the
+records before the projection.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,10 +27,14 @@ from pyspark.sql import functions as F
 from brickyard.functions import fields as rules
 
 FieldModel = Callable[[list[str]], dict[str, Column]]
+TableModel = Callable[[DataFrame, list[str]], DataFrame]
 
 # field name -> version -> model
 FIELD_MODELS: dict[str, dict[str, FieldModel]] = {}
 
+# (field name, version) -> model; its field model only names the joined columns
+TABLE_MODELS: dict[tuple[str, str], TableModel] = {}
+
 # The derived fields that take part in model combinations, in label order.
 COMBINATION_FIELDS = ["jurisdiction", "permit_dwellings", "permit_month", "unit_group"]
 
@@ -81,6 +90,46 @@ def pandas_field_model(field: str, version: str, fn, inputs: list[str], outputs:
     return field_model(field, version)(model)
 
 
+def table_model(field: str, version: str, outputs: list[str]):
+    """Register ``fn(permits, keys) -> DataFrame`` of the keys and ``outputs``, one row per record, as a version of a field."""
+    def register(fn: TableModel) -> TableModel:
+        TABLE_MODELS[field, version] = fn
+        field_model(field, version)(lambda columns: {o: F.col(f"`{field}@{version}@{o}`") for o in outputs})
+        return fn
+    return register
+
+
+def pandas_table_model(field: str, version: str, fn, inputs: list[str], outputs: list[str]) -> TableModel:
+    """Register a pandas ``DataFrame -> DataFrame`` function that sees all records of a file at once.
+
+    ``fn`` receives the ``inputs`` columns of one partition (the first key), ordered by the other keys, and returns the
+    ``outputs`` columns (strings) for the same rows in the same order.  A partition must fit into the memory of a
+    task; a rule for larger ones can be a :func:`table_model` of Spark windows.
+    """
+    def run(permits: DataFrame, keys: list[str]) -> DataFrame:
+        def apply(table: pd.DataFrame) -> pd.DataFrame:
+            table = table.sort_values(keys[1:], ignore_index=True)
+            out = fn(table[inputs])
+            values = {o: out[o].astype("object").where(out[o].notna(), None).to_numpy() for o in outputs}
+            return table[keys].assign(**values)
+
+        fields = [f"`{k}` {permits.schema[k].dataType.simpleString()}" for k in keys] + [f"`{o}` string" for o in outputs]
+        return permits.select(*dict.fromkeys([*keys, *inputs])).groupBy(keys[0]).applyInPandas(apply, ", ".join(fields))
+
+    return table_model(field, version, outputs)(run)
+
+
+def with_table_models(permits: DataFrame, versions: Iterable[tuple[str, str]], keys: list[str]) -> DataFrame:
+    """``permits`` with the outputs of those versions that are table models joined on the keys."""
+    out = permits
+    for field, version in versions:
+        if (field, version) in TABLE_MODELS:
+            result = TABLE_MODELS[field, version](permits, keys)
+            named = result.select(*keys, *[F.col(f"`{c}`").alias(f"{field}@{version}@{c}") for c in result.columns if c not in keys])
+            out = out.join(named, keys, "left")
+    return out
+
+
 def output_names(field: str, version: str) -> list[str]:
     """Output column names of a field model (probed on an input with every column)."""
     return list(model_for(field, version)(["SITE_STATE_FIPS", "SITE_CNTY_FIPS"]).keys())
@@ -125,9 +174,13 @@ def combinations(active: dict[str, list[str]]) -> list[dict[str, str]]:
     return [dict(zip(fields, choice)) for choice in itertools.product(*(active[f] for f in fields))]
 
 
+def _versions(active: dict[str, list[str]]) -> list[tuple[str, str]]:
+    return [(f, v) for f in sorted(active) for v in active[f]]
+
+
 def versioned_columns(columns: list[str], active: dict[str, list[str]]) -> dict[tuple[str, str], dict[str, Column]]:
     """(field, version) -> {output name: Column} for every active version."""
-    return {(f, v): model_for(f, v)(columns) for f in sorted(active) for v in active[f]}
+    return {(f, v): model_for(f, v)(columns) for f, v in _versions(active)}
 
 
 def apply_versioned_models(permits: DataFrame, active: dict[str, list[str]],
@@ -135,8 +188,9 @@ def apply_versioned_models(permits: DataFrame, active: dict[str, list[str]],
     """One row per record and active field version, outputs as a string map.
 
     All versions are computed in one projection; ``explode`` then stacks them,
-    so the plan has no shuffle.
+    so the plan has no shuffle but for table models.
     """
+    permits = with_table_models(permits, _versions(active), keys)
     per_version = versioned_columns(permits.columns, active)
     if not per_version:
         return permits.select(*keys).where(F.lit(False)).select(
@@ -147,7 +201,7 @@ def apply_versioned_models(permits: DataFrame, active: dict[str, list[str]],
     for (field, version), outs in per_version.items():
         kv = []
         for name, c in outs.items():
-            kv += [F.lit(name), c]
+            kv += [F.lit(name), c.cast("string")]
         entries.append(F.struct(F.lit(field).alias("field_name"), F.lit(version).alias("version"),
                                 F.create_map(*kv).alias("outputs")))
     return permits.select(*keys, F.inline(F.array(*entries)))
@@ -155,6 +209,7 @@ def apply_versioned_models(permits: DataFrame, active: dict[str, list[str]],
 
 def derived_table(permits: DataFrame, field: str, version: str, keys: list[str]) -> DataFrame:
     """The derived table of one field version: keys, outputs, ``<field>_version``."""
+    permits = with_table_models(permits, [(field, version)], keys)
     outs = model_for(field, version)(permits.columns)
     return permits.select(*keys, *[c.alias(n) for n, c in outs.items()],
                           F.lit(version).alias(f"{field}_version"))
@@ -163,37 +218,38 @@ def derived_table(permits: DataFrame, field: str, version: str, keys: list[str])
 def aligned_fields(permits: DataFrame, active: dict[str, list[str]], keys: list[str]) -> DataFrame:
     """Fields of every model combination side by side, one row per record and combination.
 
-    Output: keys, model_combo, every output column of the combination fields,
-    and one ``<field>_version`` column per field.
+    Output: keys, model_combo, the output columns that all active versions of a
+    field have, and one ``<field>_version`` column per field.
     """
     combos = combinations(active)
     fields = sorted(active)
-    out_cols = [n for f in fields for n in output_names(f, active[f][0])] if combos else \
-        [n for f in fields for n in output_names(f, sorted(FIELD_MODELS[f])[0])]
+    names = {f: [n for n in output_names(f, (active[f] or sorted(FIELD_MODELS[f]))[0])
+                 if all(n in output_names(f, v) for v in active[f])] for f in fields}
     version_cols = [f"{f}_version" for f in fields]
     if not combos:
         return permits.select(*keys).where(F.lit(False)).select(
             *keys, F.lit(None).cast("string").alias("model_combo"),
-            *[F.lit(None).cast("string").alias(n) for n in out_cols + version_cols])
+            *[F.lit(None).cast("string").alias(n) for n in [*itertools.chain(*names.values()), *version_cols]])
+    permits = with_table_models(permits, _versions(active), keys)
     per_version = versioned_columns(permits.columns, active)
 
     def combo_columns(choice: dict[str, str]) -> list[Column]:
         cols = [F.lit(combination_label(choice)).alias("model_combo")]
         for f in fields:
-            cols += [c.alias(n) for n, c in per_version[(f, choice[f])].items()]
+            cols += [per_version[f, choice[f]][n].alias(n) for n in names[f]]
         cols += [F.lit(choice[f]).alias(f"{f}_version") for f in fields]
         return cols
 
     if len(combos) == 1:
         return permits.select(*keys, *combo_columns(combos[0]))
     # Compute each version once, then pick per combination by name.
-    base_cols = [c.alias(f"{f}@{v}@{n}") for (f, v), outs in per_version.items() for n, c in outs.items()]
+    base_cols = [outs[n].cast("string").alias(f"{f}@{v}@{n}") for (f, v), outs in per_version.items() for n in names[f]]
     base = permits.select(*keys, *base_cols)
     structs = []
     for choice in combos:
         parts = [F.lit(combination_label(choice)).alias("model_combo")]
         for f in fields:
-            parts += [F.col(f"`{f}@{choice[f]}@{n}`").alias(n) for n in per_version[(f, choice[f])]]
+            parts += [F.col(f"`{f}@{choice[f]}@{n}`").alias(n) for n in names[f]]
         parts += [F.lit(choice[f]).alias(f"{f}_version") for f in fields]
         structs.append(F.struct(*parts))
     return base.select(*keys, F.inline(F.array(*structs)))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from brickyard import sqlparts as Q
 from brickyard.functions import fields as rules
+from brickyard.operators import imputation
 from brickyard.operators import versions as V
 from brickyard.session import scratch_path
 from brickyard.sources.store import write_partitions
@@ -98,6 +99,11 @@ def versioned_outputs_table(spark: SparkSession, tables_dir: str, store_root: st
     return V.apply_versioned_models(permits, active, PERMIT_KEYS)
 
 
+def imputed_dwellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dwelling count of every permit; those without a usable one take it from a similar permit of their file."""
+    return V.derived_table(permit_records(spark, tables_dir), "permit_dwellings", imputation.VERSION, PERMIT_KEYS)
+
+
 ALIGNED_COLUMNS = ["file_name", "line_no", "model_combo", "jurisdiction", "state", "state_fips",
                    "county_fips", "permit_dwellings", "permit_month", "unit_group",
                    "jurisdiction_version", "permit_dwellings_version", "permit_month_version",
@@ -174,6 +180,17 @@ JURISDICTION_SQL = f"SELECT file_name, line_no, {Q.jurisdiction_fields()} FROM p
 
 PERMIT_DWELLINGS_SQL = f"SELECT file_name, line_no, {Q.dwellings()} AS permit_dwellings FROM permit_rows"
 
+IMPUTED_DWELLINGS_SQL = f"""
+WITH counted AS (SELECT file_name, line_no, {Q.blank('EXTRACTED_DESCRIPTION')} AS kind, {Q.unit_count()} AS n FROM permit_rows),
+    marked AS (SELECT *, CASE WHEN {Q.unit_group_of('n')} <> 'unknown' AND isfinite(n) THEN {{'line': line_no, 'n': n}} END AS known FROM counted),
+    donors AS (SELECT *, COALESCE(
+        last_value(known IGNORE NULLS) OVER (PARTITION BY file_name, kind ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        first_value(known IGNORE NULLS) OVER (PARTITION BY file_name, kind ORDER BY line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+        ) AS donor FROM marked)
+SELECT file_name, line_no, COALESCE(known.n, donor.n) AS permit_dwellings, CASE WHEN known IS NULL THEN donor.line END AS donor_line,
+       'v0.0.3' AS permit_dwellings_version
+FROM donors"""
+
 _ACTIVE_VERSIONS = """
     active AS (SELECT DISTINCT field_name, version FROM model_versions
                WHERE active AND field_name IN ('jurisdiction', 'permit_dwellings', 'permit_month', 'unit_group')),

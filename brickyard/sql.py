@@ -16,6 +16,7 @@ def reference_sql() -> dict[str, str]:
         "unit_group": fields.UNIT_GROUP_SQL,
         "jurisdiction": fields.JURISDICTION_SQL,
         "permit_dwellings": fields.PERMIT_DWELLINGS_SQL,
+        "dwelling_imputation": fields.IMPUTED_DWELLINGS_SQL,
         "model_combinations": fields.MODEL_COMBINATIONS_SQL,
         "aligned_permit_fields": fields.ALIGNED_PERMIT_FIELDS_SQL,
         "combination_partition_sync": fields.COMBINATION_PARTITION_SYNC_SQL,

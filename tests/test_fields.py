@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 
 from brickyard.functions import fields as F_
 from brickyard.operators import versions as V
+from brickyard.operators.imputation import imputed_dwellings
 
 
 def one_col(spark, values, name):
@@ -122,3 +123,31 @@ def test_versioned_outputs_equal_the_field_jobs(spark, tables):
         expected = {(r.file_name, r.line_no): {k: r[k] for k in r.asDict() if k not in ("file_name", "line_no")}
                     for r in job(spark, tables).collect()}
         assert by_field[field] == expected
+
+
+def test_models_that_see_whole_files(spark):
+    """A user's function gets all records of a file, more than fit into one Arrow batch."""
+    V.pandas_table_model("unit_group", "v9.9.9", lambda t: (t.assign(unit_group=(t.PMT_UNITS.astype(int) > t.PMT_UNITS.astype(int).median())
+                                                                     .map({True: "above", False: "below"}))), ["PMT_UNITS"], ["unit_group"])
+    try:
+        permits = spark.range(25_001).selectExpr("'f' || id % 2 AS file_name", "id AS line_no", "cast(id AS string) AS PMT_UNITS").repartition(5)
+        keys = ["file_name", "line_no"]
+        table = V.derived_table(permits, "unit_group", "v9.9.9", keys)
+        assert table.groupBy("file_name", "unit_group").agg({"line_no": "min"}).orderBy("file_name", "unit_group").collect() == \
+            [("f0", "above", 12502), ("f0", "below", 0), ("f1", "above", 12501), ("f1", "below", 1)]
+        both = V.apply_versioned_models(permits, {"unit_group": ["v0.0.2", "v9.9.9"]}, keys)
+        assert both.where("line_no = 3").select("version", "outputs").orderBy("version").collect() == \
+            [("v0.0.2", {"unit_group": "3_4_units"}), ("v9.9.9", {"unit_group": "below"})]
+    finally:
+        del V.FIELD_MODELS["unit_group"]["v9.9.9"], V.TABLE_MODELS["unit_group", "v9.9.9"]
+
+
+def test_imputed_counts_do_not_depend_on_blocks(spark):
+    rows = [("f", i, "roof" if i % 3 else "NA", "2" if i in (4, 7, 9, 31) else "x") for i in range(40)] + [("g", 5, "roof", "x")]
+    permits = spark.createDataFrame(rows, "file_name string, line_no long, EXTRACTED_DESCRIPTION string, PMT_UNITS string")
+    keys = ["file_name", "line_no"]
+    small, large = (sorted(map(tuple, imputed_dwellings(permits, keys, size).collect())) for size in (3, 1000))
+    assert small == large
+    donors = {line: donor for file, line, _, donor in small if file == "f"}
+    assert (donors[1], donors[5], donors[8], donors[30], donors[37], donors[0], donors[4]) == (4, 4, 7, 9, 31, 9, None)
+    assert small[-1] == ("g", 5, None, None)
