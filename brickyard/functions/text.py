@@ -38,6 +38,9 @@ ENGLISH_STOP_WORDS = [
 # Characters kept by cleaning: Unicode letters and digits, '_' and whitespace.
 _NOT_WORD_OR_SPACE = r"(?U)[^\p{L}\p{N}_\s]"
 
+# Endings of plural nouns, and what the singular has in their place.
+NOUN_ENDINGS = {"s": "", "ses": "s", "ves": "f", "xes": "x", "zes": "z", "ches": "ch", "shes": "sh", "men": "man", "ies": "y"}
+
 # Entries per map of the dictionary's hash table, on average.
 BUCKET_ENTRIES = 16
 
@@ -64,38 +67,67 @@ def normalised_words(text: str | Column, stop_words: list[str] | None = None) ->
     return ws
 
 
-def lemma_lookup(lemmas: DataFrame) -> Callable[[Column], Column]:
-    """A function from a word to its lemma, or to itself if the dictionary does not hold it.
+def noun_forms(word: str | Column) -> Column:
+    """A word and what it may be the plural of, by its endings."""
+    word = col_of(word)
+    singular = [F.when(word.endswith(ending), F.concat(word.substr(F.lit(1), F.length(word) - len(ending)), F.lit(other)))
+                for ending, other in NOUN_ENDINGS.items()]
+    return F.array_compact(F.array(word, *singular))
+
+
+def _hash_table(entries: DataFrame) -> Callable[[Column], Column]:
+    """A function that looks a word up in a ``token, lemma`` table (null if it is not there).
 
-    The ``token, lemma`` table becomes a hash table in the plan: an array of small maps, of which a word's
-    hash picks one.  A look-up therefore costs the same for any number of entries.  The dictionary passes
-    through the driver once; its size depends on the language and not on the texts.
+    The table becomes one constant: an array of small maps, of which a word's hash picks one, so a look-up costs the
+    same for any number of entries.  It travels as one text, which the optimizer reads once, so that planning
+    does not slow down with the dictionary either.
     """
-    entries = lemmas.where("token is not null and lemma is not null")
     buckets = max(1, entries.count() // BUCKET_ENTRIES)
 
     def bucket(word: Column) -> Column:
         return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
 
-    pairs = F.collect_set(F.concat("token", F.lit("\x01"), "lemma"))
-    rows = entries.groupBy("token").agg(F.min("lemma").alias("lemma")) \
-        .groupBy(bucket(F.col("token")).alias("bucket")).agg(F.array_join(pairs, "\x02").alias("pairs")).collect()
-    filled = {r["bucket"]: r["pairs"] for r in rows}
-    nothing = F.lit(None).cast("map<string,string>")
-    table = F.array(*[F.str_to_map(F.lit(filled[i]), F.lit("\x02"), F.lit("\x01")) if i in filled else nothing
-                      for i in range(buckets)])
-    return lambda word: F.coalesce(F.element_at(F.get(table, bucket(word)), word), word)
+    filled = entries.groupBy("token").agg(F.min("lemma").alias("lemma")) \
+        .groupBy(bucket(F.col("token")).alias("bucket")).agg(F.collect_list(F.struct("token", "lemma")).alias("entries"))
+    every = entries.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(filled, "bucket", "left")
+    maps = F.transform(F.array_sort(F.collect_list(F.struct("bucket", "entries"))),
+                       lambda b: F.map_from_entries(F.coalesce(b["entries"], F.array().cast("array<struct<token:string,lemma:string>>"))))
+    table = F.from_json(F.lit(every.agg(F.to_json(maps)).first()[0]), "array<map<string,string>>")
+    return lambda word: F.element_at(F.get(table, bucket(word)), word)
+
+
+def lemma_lookup(lemmas: DataFrame, by_rule: bool = False) -> Callable[[Column], Column]:
+    """A function from a word to its lemma; a word that the ``token, lemma`` table does not hold stays.
+
+    With ``by_rule``, such a word becomes the shortest noun of the table's lemmas that it may be the plural of.
+    The dictionary passes through the driver once; its size depends on the language and not on the texts.
+    """
+    entries = lemmas.where("token is not null and lemma is not null").select("token", "lemma")
+    look = _hash_table(entries)
+    if not by_rule:
+        return lambda word: F.coalesce(look(word), word)
+    noun = _hash_table(entries.select(F.col("lemma").alias("token"), "lemma").distinct())
+
+    def lemma(word: Column) -> Column:
+        known = F.filter(noun_forms(word), lambda form: noun(form).isNotNull())
+        shortest = F.array_min(F.transform(known, lambda form: F.struct(F.length(form).alias("length"), form.alias("form"))))
+        return F.coalesce(look(word), shortest["form"], word)
+
+    return lemma
 
 
 def clean_text(text: str | Column, lemma: Callable[[Column], Column] | None = None,
                stop_words: list[str] | None = None) -> Column:
     """Lower-case, punctuation to spaces, whitespace split, drop stop words,
-    replace dictionary words by their lemma, join with single spaces."""
+    replace words by their lemmas (see :func:`lemma_lookup`), join with single spaces."""
     ws = normalised_words(text, stop_words)
     return F.array_join(F.transform(ws, lemma) if lemma else ws, " ")
 
 
 def clean_column(df: DataFrame, text: str | Column, lemmas: DataFrame, out: str = "clean",
-                 stop_words: list[str] | None = None) -> DataFrame:
-    """Add a cleaned-text column, with words replaced by their lemmas in the ``token, lemma`` table."""
-    return df.withColumn(out, clean_text(text, lemma_lookup(lemmas), stop_words))
+                 stop_words: list[str] | None = None, by_rule: bool = False) -> DataFrame:
+    """Add a cleaned-text column, with words replaced by their lemmas in the ``token, lemma`` table.
+
+    ``by_rule`` also reduces plurals that the table does not list, by their spelling.
+    """
+    return df.withColumn(out, clean_text(text, lemma_lookup(lemmas, by_rule), stop_words))

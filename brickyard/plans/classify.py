@@ -117,6 +117,16 @@ def word_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.join(lemmas, "token", "left").select("token", F.coalesce("lemma", "token").alias("lemma"))
 
 
+def noun_lemmas_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, lemma`` of the distinct training and dictionary words, plurals reduced by spelling to a known noun."""
+    lemmas = load_table(spark, tables_dir, "lemma_dict")
+    words = word_lemmas(spark, tables_dir).select(F.col("token").alias("word")).union(lemmas.select("token")).distinct()
+    nouns = lemmas.select(F.col("lemma").alias("form"), F.lit(True).alias("known")).distinct()
+    forms = words.select("word", F.explode(TX.noun_forms("word")).alias("form")).join(nouns, "form", "left")
+    shortest = F.min(F.when(F.col("known"), F.struct(F.length("form").alias("length"), "form")))
+    return forms.groupBy("word").agg(shortest.alias("noun")).select("word", F.coalesce("noun.form", "word").alias("lemma"))
+
+
 def score_all(permits: DataFrame, models: dict, text_col: str = "clean") -> DataFrame:
     """Add one ``<target>|<subset>`` label column per model (narrow transforms only)."""
     named = {f"{target}|{M.subset_label(subset)}": M.load(path) for (target, subset), path in models.items()}
@@ -225,6 +235,17 @@ WITH w AS (SELECT DISTINCT unnest(regexp_split_to_array(DESCRIPTION_processed, '
 SELECT w.token, COALESCE(l.lemma, w.token) AS lemma FROM w LEFT JOIN lemma_dict l ON w.token = l.token
 WHERE w.token <> ''"""
 
+NOUN_LEMMAS_BY_RULE_SQL = """
+WITH words AS (SELECT DISTINCT unnest(regexp_split_to_array(DESCRIPTION_processed, '\\s+')) AS word FROM training_rows
+               UNION SELECT token FROM lemma_dict),
+    endings AS (SELECT unnest(['', 's', 'ses', 'ves', 'xes', 'zes', 'ches', 'shes', 'men', 'ies']) AS plural,
+                       unnest(['', '', 's', 'f', 'x', 'z', 'ch', 'sh', 'man', 'y']) AS singular),
+    forms AS (SELECT word, left(word, length(word) - length(plural)) || singular AS form FROM words, endings WHERE ends_with(word, plural)),
+    ranked AS (SELECT word, form, row_number() OVER (PARTITION BY word ORDER BY length(form), form) AS rank
+               FROM forms WHERE form IN (SELECT lemma FROM lemma_dict))
+SELECT w.word, COALESCE(r.form, w.word) AS lemma
+FROM words w LEFT JOIN ranked r ON w.word = r.word AND r.rank = 1 WHERE w.word <> ''"""
+
 COMBINE_DESCRIPTION_SQL = f"""
 SELECT file_name, line_no, {Q.blank('EXTRACTED_DESCRIPTION')} || ' ' || {Q.blank('PMT_DESCRP')} AS comb_desc
 FROM permit_rows"""

@@ -57,6 +57,7 @@ def reference_sql() -> dict[str, str]:
         "survey_release_ingest": survey.SURVEY_RELEASE_INGEST_SQL,
         "training_subset": classify.TRAINING_SUBSET_SQL,
         "tfidf": classify.TFIDF_SQL,
+        "noun_lemmas_by_rule": classify.NOUN_LEMMAS_BY_RULE_SQL,
         "lemmatize": classify.LEMMATIZE_SQL,
         "combine_description": classify.COMBINE_DESCRIPTION_SQL,
         "clean_text": classify.CLEAN_TEXT_SQL,

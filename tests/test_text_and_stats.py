@@ -1,4 +1,5 @@
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,6 +30,22 @@ def test_large_dictionaries_are_looked_up_like_small_ones(spark):
     assert TX.clean_column(df, "t", lemmas.limit(0)).where("k = 3").first().clean == "w5000 w17 w17"
 
 
+def test_plurals_by_rule(spark):
+    lemmas = spark.createDataFrame([("garages", "garage"), ("halves", "half"), ("x", "shelf"), ("y", "story")], "token string, lemma string")
+    df = spark.createDataFrame([("Shelves, stories, garages & storys: glasses",), (None,)], "t string")
+    assert [r.clean for r in TX.clean_column(df, "t", lemmas, by_rule=True).collect()] == ["shelf story garage story glasses", ""]
+
+
+def test_large_dictionaries_do_not_slow_planning(spark):
+    df = spark.createDataFrame([("w7 porch",)], "t string")
+    lemmas = spark.range(150_000).selectExpr("concat('w', id) token", "concat('l', id) lemma")
+    clean = TX.clean_column(df, "t", lemmas)
+    start = time.perf_counter()
+    clean._jdf.queryExecution().executedPlan()
+    assert time.perf_counter() - start < 5
+    assert clean.first().clean == "l7 porch"
+
+
 def test_combine_description(spark):
     df = spark.createDataFrame([("New", "a\nb"), ("NA", "x"), (None, None)], "EXTRACTED_DESCRIPTION string, PMT_DESCRP string")
     assert [r[0] for r in df.select(TX.combine_description()).collect()] == ["New a\nb", " x", " "]
