@@ -7,7 +7,7 @@ listed file; folders listed without recursion).  It can come from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.cells import file_name_of, folder_of
@@ -73,6 +73,11 @@ def candidate_files(listing: DataFrame, pattern: str = PERMIT_FILE_PATTERN) -> D
     return m.where(matches_from_start(name, pattern) & F.col("partition_name").isNotNull())
 
 
+def refused_names(name: Column, key: Column, pattern: str = PERMIT_FILE_PATTERN) -> Column:
+    """Why a landed file is not a permit file: its ``name`` does not match, or names a ``week`` that does not exist; else null."""
+    return F.when(~matches_from_start(name, pattern), F.lit("name")).when(key.isNull(), F.lit("week"))
+
+
 def unseen_keys(candidates: DataFrame, known: DataFrame, key: str = "partition_name") -> DataFrame:
     """Distinct candidate keys not among the known keys (exact string match)."""
     return (candidates.select(F.col(key).alias("partition_key")).distinct()

@@ -5,6 +5,12 @@ recorded_at`` events partitioned by ``source``; a key is registered when its
 latest event is ``add``.  Appending never rewrites a table that is being
 read, so registering and removing keys needs no overwrite.
 
+Every ``COMPACT_FILES`` event files, the latest event of each key is written to a
+snapshot, together with the names of the files it covers.  Reading opens the
+newest snapshot and the files it does not cover, so the number of files
+stays bounded however often keys were recorded.  Naming the files means that events which
+another writer appends meanwhile are never lost.  Event files and older snapshots are not removed.
+
 Keys are recorded only after the data they stand for has been written, so a
 failed run leaves its keys unrecorded and the next run picks them up again.
 Recording is idempotent: keys already registered are not appended again.
@@ -12,11 +18,17 @@ Recording is idempotent: keys already registered are not appended again.
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brickyard.sources.store import path_exists
+from brickyard.sources.store import matching_paths
+
+COMPACT_FILES = 64
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("partition_key", T.StringType()),
@@ -42,12 +54,43 @@ class Ledger:
     def _append(self, rows: DataFrame, action: str) -> None:
         (rows.select("partition_key", F.lit(action).alias("action"),
                      F.current_timestamp().alias("recorded_at"), "source")
-         .write.mode("append").partitionBy("source").parquet(self.root))
+         .coalesce(1).write.mode("append").partitionBy("source").parquet(self.root))
+        if len(self._files()[1]) >= COMPACT_FILES:
+            self.compact()
+
+    def _files(self) -> tuple[str | None, list[str]]:
+        """The newest complete snapshot, and the event files it does not cover."""
+        files = matching_paths(self.spark, os.path.join(self.root, "source=*", "*.parquet"))
+        complete = matching_paths(self.spark, os.path.join(self.root, "_snapshot-*", "covered", "_SUCCESS"))
+        if not complete:
+            return None, files
+        snapshot = os.path.dirname(os.path.dirname(max(complete)))
+        covered = {r[0] for r in self.spark.read.text(os.path.join(snapshot, "covered")).collect()}
+        return snapshot, [f for f in files if os.path.basename(f) not in covered]
+
+    def _read(self, snapshot: str | None, files: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(LEDGER_SCHEMA)
+        events = self.spark.createDataFrame([], LEDGER_SCHEMA)
+        if files:
+            events = reader.option("basePath", self.root).parquet(*files)
+        return events.union(self.spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(snapshot, "events"))) if snapshot else events
+
+    def compact(self) -> None:
+        """Write a snapshot that covers all present event files."""
+        files = matching_paths(self.spark, os.path.join(self.root, "source=*", "*.parquet"))
+        snapshot, fresh = self._files()
+        fresh = sorted(set(fresh) & set(files))
+        latest = self._read(snapshot, fresh).groupBy("source", "partition_key").agg(
+            F.max_by(F.struct("action", "recorded_at"), "recorded_at").alias("last"))
+        target = os.path.join(self.root, f"_snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        latest.select("partition_key", "last.*", "source").repartition("source").write.partitionBy("source") \
+            .parquet(os.path.join(target, "events"))
+        names = self.spark.createDataFrame([(os.path.basename(f),) for f in files], "value string")
+        names.coalesce(1).write.text(os.path.join(target, "covered"))
 
     def events(self) -> DataFrame:
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.root)
+        """Every recorded event, of compacted ones the latest of each key."""
+        return self._read(*self._files())
 
     def keys(self, source: str) -> DataFrame:
         """Registered keys of one source (partition pruning reads only its folder)."""

@@ -51,11 +51,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, or the path itself if it exists."""
+    fs, p = _fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
 def path_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, or any path of a glob pattern, exists."""
-    fs, p = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+    return bool(matching_paths(spark, pattern))
 
 
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:

@@ -91,13 +91,11 @@ def incremental_manifest(spark: SparkSession, listing_dir: str, out_root: str, c
                  .agg(F.min_by(F.struct("file_path", "last_modified", "file_size"),
                                F.struct("last_modified", "file_path")).alias("d"))
                  .select(F.col("partition_name").alias("partition_key"), "d.*"))
-        # A trigger carries at most a few listed files, so its new keys are few.
-        rows = ledger.unseen(first, "cm_raw_files").collect()
-        if not rows:
-            return
-        new = spark.createDataFrame(rows, first.schema)
-        ST.write_partitions(new, out_root, "partition_key")
-        ledger.record(new, "cm_raw_files", known_new=True)
+        new = ledger.unseen(first, "cm_raw_files").persist()
+        if not new.isEmpty():
+            ST.write_partitions(new, out_root, "partition_key")
+            ledger.record(new, "cm_raw_files", known_new=True)
+        new.unpersist()
 
     return run_to_completion(stream, process, checkpoint, available_now)
 

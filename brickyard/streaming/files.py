@@ -38,6 +38,9 @@ ANY_AGE = "36500d"
 # Registry source of the paths that the permit stream has dealt with.
 TAKEN_FILES = "permit_files_taken"
 
+# Names of waiting files that are held at a time.
+WINDOW_FILES = 1000
+
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -84,22 +87,39 @@ def new_keyed_files(batch: DataFrame, ledger: Ledger, source: str, key) -> list[
                   key=lambda pk: (pk[0].rsplit("/", 1)[-1], pk[0]))
 
 
+class _WaitingFiles:
+    """Files that no trigger has dealt with, taken in order of their names.
+
+    The folder is listed once per ``WINDOW_FILES`` files and not at each trigger.
+    """
+
+    def __init__(self, folder: str, ledger: Ledger):
+        self.folder, self.ledger, self.paths = folder, ledger, []
+
+    def take(self, n: int) -> list[str]:
+        if len(self.paths) < n:
+            waiting = self.ledger.unseen(list_files(self.ledger.spark, self.folder), TAKEN_FILES, "path")
+            self.paths = [r[0] for r in waiting.select("path").orderBy(file_name_of("path"), "path").limit(max(n, WINDOW_FILES)).collect()]
+        taken, self.paths = self.paths[:n], self.paths[n:]
+        return taken
+
+
 def permit_file_stream(spark: SparkSession, watch_dir: str, store_root: str, checkpoint: str,
                        max_files: int = 4, encoding: str = "windows-1252",
                        ledger: Ledger | None = None, available_now: bool = True):
     """Ingest weekly permit files as they land, each canonical key once, in order of their names.
 
     The source hands files over by age.  A trigger therefore takes as many files as it was given, but those
-    that come first by name among all that wait in the folder.
+    that come first by name among all that wait in the folder.  Files whose name is not that of a weekly permit file, or
+    names a week that does not exist, are logged and left out.
     """
-    from brickyard.plans.ingest import RAW_SOURCE, ingest_weekly_files
+    from brickyard.plans.ingest import RAW_SOURCE, ingest_weekly_files, permit_files
     ledger = ledger or Ledger(spark, os.path.join(store_root, "ledger"))
+    waiting = _WaitingFiles(watch_dir, ledger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        waiting = ledger.unseen(list_files(spark, watch_dir), TAKEN_FILES, "path")
-        first = waiting.select("path").orderBy(file_name_of("path"), "path").limit(batch.count()).collect()
-        taken = spark.createDataFrame(first, "path string")
-        new = new_keyed_files(taken, ledger, RAW_SOURCE, canonical_name(file_name_of("path")))
+        taken = spark.createDataFrame([(p,) for p in waiting.take(batch.count())], "path string")
+        new = new_keyed_files(permit_files(taken), ledger, RAW_SOURCE, F.col("partition_key"))
         if new:
             files = spark.createDataFrame([(p,) for p, _ in new], "path string")
             ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files, keys_are_new=True,
