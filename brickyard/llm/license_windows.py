@@ -5,11 +5,15 @@ window of its size class.  Windows and templates are hashed to MinHash bands, an
 template is a candidate.  The number of bands follows from the similarity that a window with a matching notice has at
 least, so that such a window is retrieved with the probability ``FOUND``.  A candidate counts when the window's
 shingles contain the set share of the template's shingles.
+
+Licenses of one family share nearly all their words.  A notice is only reported under a template's license if it also names the
+same license and version; otherwise it counts as another one of the family, such as ``GPL-other``.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +67,8 @@ TEMPLATES = (
     ("GPL-2.0", _GPL_OLD_HEADER.format("", 2, "program")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", _GPL_HEADER.format("", 3)),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
     ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-2.1", _GPL_OLD_HEADER.format("Lesser ", 2.1, "library")),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -79,6 +85,21 @@ TEMPLATES = (
 )
 
 
+NUMBER = re.compile(r"(?<![\w.])v?(\d+(?:\.\d+)?)(?!\w)")
+NAMED = re.compile(r"gnu (?:\w+ )?general public license")
+
+
+def license_named(license: str, template: str, notice: str) -> str:
+    """The license of a template if the notice names the same license and version, else the family's ``other``."""
+    family, _, version = license.rpartition("-")
+    if not NUMBER.fullmatch(version):
+        return license
+    wanted = {float(n) for n in NUMBER.findall(template)} & {float(version)}
+    same_version = wanted <= {float(n) for n in NUMBER.findall(notice)}
+    names = [set(NAMED.findall(" ".join(re.findall(r"\w+", text.lower())))) for text in (template, notice)]
+    return license if same_version and names[0] == names[1] else f"{family}-other"
+
+
 def bands_needed(similarity: float, rows: int = BAND_ROWS, found: float = FOUND) -> int:
     """Bands of ``rows`` hashes with which a pair of the given similarity collides with probability ``found``."""
     return math.ceil(math.log(1 - found) / math.log(1 - similarity**rows))
@@ -230,8 +251,9 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
                 for template, begin, end, share in index.value.find(shingles.hashes, shingles.first):
                     doc = int(np.searchsorted(shingles.first, begin, "right")) - 1
                     offset = int(words.offsets[doc])
-                    rows.append((ids[first + doc], names[template], int(words.starts[shingles.begins[begin]]) - offset,
-                                 int(words.ends[shingles.ends[end]]) - offset, share))
+                    start, stop = int(words.starts[shingles.begins[begin]]) - offset, int(words.ends[shingles.ends[end]]) - offset
+                    license = license_named(names[template], templates[template][1], texts[doc][start:stop])
+                    rows.append((ids[first + doc], license, start, stop, share))
                 columns = list(zip(*rows)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()))],

@@ -27,6 +27,9 @@ BOILERPLATE = (
     "click here", "read more", "sign in", "log in", "subscribe to our newsletter", "share on facebook",
     "share on twitter", "back to top", "skip to content", "enable javascript",
 )
+#: The phrases as whole words, and how many words a line needs beside them to be text that merely uses one.
+PHRASE = rf"(?<![\p{{L}}\p{{M}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{M}}])"
+TEXT_WORDS = 8
 NAVIGATION = r"(^|\s)[|>»•·]\s\S+(\s\S+)?\s[|>»•·](\s|$)"
 
 
@@ -99,8 +102,11 @@ def line_fails(line: Column) -> Column:
     phrase = F.lit(False)
     for text in BOILERPLATE:
         phrase = phrase | F.contains(lower, F.lit(text))
+    # The exact test of whole words is slower, so only lines with the letters of a phrase take it.
+    beside = F.size(text_words(F.regexp_replace(lower, PHRASE, " ")))
+    furniture = F.when(phrase, lower.rlike(PHRASE) & (beside < TEXT_WORDS)).otherwise(F.lit(False))
     return (signs * 12 > size) | (letters * 2 < visible) | ((letters >= 20) & (capitals * 2 > letters)) \
-        | line.rlike(NAVIGATION) | (phrase & (size < 200))
+        | line.rlike(NAVIGATION) | furniture
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -95,6 +95,24 @@ def test_lines_with_vowel_signs_or_indents_are_text(spark):
     assert [r.fails for r in rows.select(line_rules.line_fails(F.col("line")).alias("fails")).collect()] == [False, False, False, True]
 
 
+def test_sentences_that_use_a_phrase_are_text(spark):
+    text = ["We design in pencil first.", "My blog in brief.", "They spread more jam.", "I read more books about the sea in summer than in any winter."]
+    furniture = ["Read more", "Sign in | Register", "© 2024 Example. All rights reserved.", "Log in to continue"]
+    rows = spark.createDataFrame([(x,) for x in text + furniture], "line string")
+    assert [r.fails for r in rows.select(line_rules.line_fails(F.col("line")).alias("fails")).collect()] == [False] * 4 + [True] * 4
+
+
+def test_other_versions_of_a_license_are_told_apart(spark):
+    header = license_windows._GPL_OLD_HEADER
+    texts = ["This work is licensed under the GNU General Public License, version 1.", header.format("Library ", 2, "library"),
+             header.format("", 2, "program"), "This work is licensed under the GNU General Public License, version 3.",
+             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+             "that the above copyright notice and this permission notice appear in all copies.", "Licensed under the Apache License, Version 2.0."]
+    got = {r.doc_id: r.license for r in license_windows.license_notices(table(spark, texts)).collect()}
+    assert got[0] == "GPL-other" and got[1].endswith("-other")
+    assert [got[i] for i in (2, 3, 4, 5)] == ["GPL-2.0", "GPL-3.0", "ISC", "Apache-2.0"]
+
+
 def test_personal_data_patterns_and_repeated_tokens(spark):
     # Made-up addresses and numbers.
     texts = ["Call +1 (974) 555-3436 or a.b@x.example.com. Later 974-555-3436 again.", "id 1234567 and 10.1.2.3, not 10.1.2.999",
