@@ -74,6 +74,18 @@ def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), pa.array(total[ranges])], ["part", "load"])
 
 
+def fingerprint(shingles: np.ndarray) -> list[int]:
+    """128 bits that tell sets apart."""
+    return [int(mix(shingles + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (0x51ED27, 0xC0FFEE1)]
+
+
+def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(len(shingles), *fingerprint(shingles)) for _, shingles in _texts(batch)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *[pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]], ["doc_id", "n_shingles", "print_a", "print_b"])
+
+
 def _points(loads: np.ndarray):
     """Per text its set's size and fingerprint, its counts by group, and the shingles whose trees it belongs to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +95,7 @@ def _points(loads: np.ndarray):
                 n = len(shingles)
                 order = np.argsort(loads[(shingles >> np.uint64(48)).astype(np.int64)], kind="stable")
                 sizes.append(n)
-                prints.append([int(mix(shingles + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (0x51ED27, 0xC0FFEE1)])
+                prints.append(fingerprint(shingles))
                 groups = np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
                 counts.append(np.minimum(groups, 255).astype(np.uint8).tobytes())
                 places.append(shingles[order[:n - -(-PERCENT * n // 100) + 1]].view(np.int64) if n else [])
@@ -168,10 +180,10 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def _forest(nodes: DataFrame) -> DataFrame:
     """``tree`` and ``node`` of every tree with several nodes; of trees with the same nodes one is kept.
 
-    Most shingles are in one set only, so these are dropped by a plain count before anything else is worked out.
+    Most shingles are in one set only, so these are dropped first.  Both sides of that join read one shuffle of narrow rows.
     """
-    places = nodes.select("node", F.explode("places").alias("tree"))
-    repeated = places.groupBy("tree").count().where("count > 1").select("tree")
+    places = nodes.select("node", F.explode("places").alias("tree")).repartition("tree")
+    repeated = places.groupBy("tree").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("tree")
     places = _stored(places.join(repeated, "tree"), "repeated-places")
     halves = [F.shiftrightunsigned(F.xxhash64("node", F.lit(salt)), 32) for salt in range(3)]
     trees = places.groupBy("tree").agg(F.count("*").alias("n"), *[F.sum(h).alias(f"print_{i}") for i, h in enumerate(halves)]) \
@@ -238,11 +250,13 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     loads = np.zeros(LOADS, np.int64)
     for part, load in docs.mapInArrow(_loads, "part int, load long").groupBy("part").agg(F.sum("load")).collect():
         loads[part] = load
-    points = _stored(docs.mapInArrow(
-        _points(loads), "doc_id long, n_shingles long, print_a long, print_b long, counts binary, places array<long>"), "points")
+    prints = _stored(docs.mapInArrow(_prints, "doc_id long, n_shingles long, print_a long, print_b long"), "prints")
 
+    # Texts are hashed anew for the points: stored for every copy, they would take more room than the work is worth.
     same_set = ["n_shingles", "print_a", "print_b"]
-    nodes = _stored(points.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
+    points = docs.where("doc_id is not null").mapInArrow(
+        _points(loads), "doc_id long, n_shingles long, print_a long, print_b long, counts binary, places array<long>")
+    nodes = _stored(points.where("n_shingles > 0").groupBy(*same_set).agg(
         F.min("doc_id").alias("node"), F.first("counts").alias("counts"), F.first("places").alias("places")), "nodes")
     forest = _stored(_forest(nodes), "forest")
 
@@ -256,7 +270,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     # Nodes are named by their smallest id, so the smallest node of a component is its smallest id.
     named = nodes.select(*same_set, "node").join(labels, "node", "left").select(*same_set, F.coalesce("component", "node").alias("c"))
-    return points.select("doc_id", *same_set).join(named, same_set, "left") \
+    return prints.join(named, same_set, "left") \
         .select("doc_id", "n_shingles", F.coalesce("c", "doc_id").alias("component_id"))
 
 
