@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brickyard.llm import (
+    jaccard_join,
     language_spans,
+    lexical_search,
     license_windows,
     line_rules,
     mixing,
@@ -42,6 +44,7 @@ def operators(spark, potentials):
         "mixing": mixing.mix_sources,
         "secrets": secrets.secret_spans,
         "near duplicates": near_duplicates.near_duplicate_components,
+        "similar documents": jaccard_join.similar_documents,
     }
 
 
@@ -55,6 +58,8 @@ def test_empty_tables_give_empty_results(spark, operators):
     for name, operator in operators.items():
         assert operator(docs).count() == 0, name
     assert license_windows.license_notices(docs).count() == 0
+    items = spark.createDataFrame([(1, "word")], "item_id long, text string")
+    assert lexical_search.best_documents(docs, items).count() == 0 == lexical_search.best_documents(docs, items.limit(0)).count()
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_forest.nearest_neighbours(none, F.lit(True)).count() == 0
 
