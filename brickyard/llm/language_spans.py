@@ -154,10 +154,17 @@ def label_texts(texts: list[str], model: LanguageModel) -> Iterator[tuple[str, f
 
 
 def train(known: DataFrame, max_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """A model from ``text`` and ``lang``, counted on about ``max_rows`` rows picked by hash of their text."""
+    """A model from ``text`` and ``lang``, counted on about ``max_rows`` rows.
+
+    Every language has an equal part of them, or all its rows if they are fewer, so that rare languages are learned
+    from tables of any size.  Rows are picked by hash of all their columns.
+    """
     known = known.where("lang is not null and text is not null")
-    share = min(1.0, max_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < round(share * 1_000_000))
+    rows = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    picked = F.pmod(F.xxhash64(*known.columns, F.lit(7)), F.lit(1 << 40)) / float(1 << 40)
+    shares = [(lang, max_rows / len(rows) / n) for lang, n in rows.items()]
+    quotas = known.sparkSession.createDataFrame(shares, "_lang string, _share double")
+    sample = known.join(F.broadcast(quotas), F.col("lang") == F.col("_lang")).where(picked < F.col("_share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -1,11 +1,14 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source gets a share of the mix by its weight, but never more than a set
-number of times its own size.  A source's target over its size says how often
-each of its documents is due: the whole part is taken for certain, and the rest
-is an inclusion probability.  Documents are ranked by their random odds divided
-by their inclusion odds, and the lowest ranks are taken until the words due are
-reached.  Random numbers come from hashes of the rows, so reruns agree.
+number of times its own size.  Its target over its size is how often its words
+are due on average.  Documents that are preferred (by default longer ones) are
+due more often than others of their source, so that the source still comes to its target.
+
+The whole part of what a document is due is taken for certain, and the rest is its inclusion
+probability.  Documents are ranked by their random odds divided by their inclusion odds, and the
+lowest ranks are taken until the words due are reached.  A document too long for the words still due is
+passed over for shorter ones that follow.  Random numbers come from hashes of the rows, so reruns agree.
 
 Ranks are cut without ordering a whole source in one task: words are summed per
 rank bin first, and only the bin that holds the cut is ordered.
@@ -23,6 +26,9 @@ WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 MOST_COPIES = 2.0
 RANK_BINS = 4096
+USUAL_WORDS = 300  # a text of this length is preferred half as much as an endless one
+STEPS = 1000  # preferences are rounded to whole steps, so that their sums do not depend on the order of rows
+TINY = 1e-9
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -39,7 +45,7 @@ def random_unit(*columns: Column, seed: int = 17) -> Column:
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE,
                    most: float = MOST_COPIES) -> DataFrame:
-    """``source``, ``source_size`` and ``target`` from one row per source with its size.
+    """``sizes``, one row per source with its ``source_size``, with the source's ``target`` added.
 
     Sources in code point order (null last) take the weights in turn.  A common level ``l`` gives
     every source ``min(l * weight, most * size)``, which is where resharing the excess ends.
@@ -58,105 +64,118 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     rows = rows.withColumn("level", level)
     open_level = F.max(F.when(F.col("level") * F.col("weight") <= F.col("ceiling"), F.col("level"))).over(everyone)
     target = F.least(F.col("ceiling"), F.coalesce(open_level * F.col("weight"), F.col("ceiling")))
-    return rows.select("source", "source_size", target.alias("target"))
-
-
-def _cuts(ranked: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: the whole copies of every document, and the rank up to which one more copy is taken.
-
-    ``closing`` is one document from beyond that rank whose size comes nearest to the words still due.
-    """
-    spark = ranked.sparkSession
-    due = targets.where("source_size > 0").select(
-        F.col("source").alias("s"), "source_size", "target", _whole().alias("whole"))
-    due = due.withColumn("due", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
-    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"))
-    upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.withColumn("before", F.coalesce(F.sum("words").over(upto), F.lit(0)))
-    at = bins.join(due, F.col("source").eqNullSafe(F.col("s"))) \
-        .where("before < due and due <= before + words") \
-        .select("s", "source_size", "target", "whole", "due", "before", F.col("bin").alias("cut_bin"))
-    inside = ranked.join(at, F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") == F.col("cut_bin")))
-    order = Window.partitionBy("s").orderBy("rank", "tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("upto", F.col("before") + F.sum("size").over(order)).where("upto <= due")
-    cut = inside.groupBy(F.col("s").alias("c")).agg(F.max(F.struct("rank", "tie")).alias("cut"), F.max("upto").alias("upto"))
-    path = scratch_path(spark, "mix-cuts")
-    at.join(cut, F.col("s").eqNullSafe(F.col("c")), "left") \
-        .withColumn("gap", F.col("due") - F.coalesce("upto", "before")).drop("c", "upto", "before").write.parquet(path)
-    cuts = spark.read.parquet(path)
-
-    place = F.struct("rank", "tie")
-    beyond = ranked.join(cuts, F.col("source").eqNullSafe(F.col("s"))) \
-        .where((F.col("bin") >= F.col("cut_bin")) & ~F.coalesce(place <= F.col("cut"), F.lit(False)))
-    off = F.abs(F.col("size") - F.col("gap"))
-    closing = beyond.where(off < F.col("gap")).groupBy(F.col("s").alias("c")) \
-        .agg(F.min(F.struct(off.alias("off"), place.alias("closing"))).alias("nearest")) \
-        .select("c", F.col("nearest.closing").alias("closing"))
-    chosen = cuts.join(closing, F.col("s").eqNullSafe(F.col("c")), "left").select("s", "cut", "cut_bin", "closing")
-    return due.drop("due").join(chosen.withColumnRenamed("s", "c"), F.col("s").eqNullSafe(F.col("c")), "left").drop("c")
-
-
-def _whole() -> Column:
-    """Copies of each document of a source that are taken for certain."""
-    return F.floor(F.col("target") / F.col("source_size") + 1e-12)
+    return rows.select(*sizes.columns, target.alias("target"))
+
+
+def _placed(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with the figures of their source, whole copies, inclusion probability and place in the drawing order."""
+    copies = F.col("_mix_ratio") + F.col("_mix_spread") * (F.col("_mix_lean") - F.col("_mix_mean_lean")) / STEPS
+    unit, chance = F.col("_mix_key.unit"), F.col("_mix_chance")
+    rank = unit / (1 - unit) / (chance / (1 - chance))
+    place = F.struct(F.floor(rank / (1 + rank) * RANK_BINS).cast("int").alias("bin"), rank.alias("rank"), F.col("_mix_key.tie").alias("tie"))
+    return rows.join(sources, F.col("_mix_source").eqNullSafe(F.col("_mix_s")), "left") \
+        .withColumn("_mix_whole", F.when(F.col("_mix_size") > 0, F.floor(copies + TINY))) \
+        .withColumn("_mix_chance", copies - F.col("_mix_whole")) \
+        .withColumn("_mix_place", F.when(chance > TINY, place))
+
+
+def _cut(ranked: DataFrame, due: DataFrame) -> DataFrame:
+    """Per source ``s`` with words ``due``: the last place up to which documents fit, and the words then still due."""
+    ranked = ranked.select(F.col("_mix_source").alias("source"), F.col("_mix_size").alias("size"), F.col("_mix_place").alias("place"))
+    bins = ranked.groupBy("source", F.col("place.bin").alias("bin")).agg(F.sum("size").alias("words"))
+    earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = bins.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    last = bins.join(due, F.col("source").eqNullSafe(F.col("s"))).where("before < due") \
+        .groupBy("s", "due").agg(F.max(F.struct("bin", "before")).alias("last")).select("s", "due", "last.*")
+    inside = ranked.join(last, F.col("source").eqNullSafe(F.col("s")) & (F.col("place.bin") == F.col("bin")))
+    # Equal rows have one place and are counted together.
+    order = Window.partitionBy("s").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn("upto", F.col("before") + F.sum("size").over(order))
+    fits = F.col("upto") <= F.col("due")
+    start = F.struct(F.col("bin"), F.lit(-1.0).alias("rank"), F.lit(0).cast("long").alias("tie"))
+    return inside.groupBy("s").agg(
+        F.coalesce(F.max(F.when(fits, F.col("place"))), F.first(start)).alias("cut"),
+        F.first(F.col("due") - F.col("before")).alias("open"), F.max(F.when(fits, F.col("upto") - F.col("before"))).alias("taken")) \
+        .select("s", "cut", (F.col("open") - F.coalesce("taken", F.lit(0))).alias("gap"))
+
+
+def _drawn() -> Column:
+    """Whether a document gets one more than its whole copies."""
+    place = F.col("_mix_place")
+    later = (F.col("_mix_size") <= F.col("_mix_gap")) & (place <= F.col("_mix_later_cut"))
+    return F.coalesce(place <= F.col("_mix_cut"), F.lit(False)) | F.coalesce(later, F.lit(False))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _with(sources: DataFrame, found: DataFrame, **names: str) -> DataFrame:
+    """``sources`` with columns of ``found`` under new names, matched by source."""
+    found = found.select(F.col("s").alias("_found"), *[F.col(old).alias(f"_mix_{new}") for new, old in names.items()])
+    return sources.join(found, F.col("_mix_s").eqNullSafe(F.col("_found")), "left").drop("_found")
+
+
+def _sources(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """Per source its target, how its documents' copies follow from their preference, and where the drawing ends."""
+    totals = sizes.groupBy(F.col("_mix_source").alias("source")).agg(
+        F.sum("_mix_size").alias("source_size"), F.sum(F.col("_mix_size") * F.col("_mix_lean")).alias("lean"))
+    ratio = F.col("target") / F.col("source_size")
+    # With this spread no document is due less than nothing or more than ``most`` copies.
+    sources = _stored(source_targets(totals, weights, share, most).where("source_size > 0").select(
+        F.col("source").alias("_mix_s"), F.col("source_size").alias("_mix_source_size"), F.col("target").alias("_mix_target"),
+        ratio.alias("_mix_ratio"), F.greatest(F.lit(0.0), F.least(ratio, most - ratio)).alias("_mix_spread"),
+        (F.col("lean") / F.col("source_size")).alias("_mix_mean_lean")), "mix-targets")
+
+    placed = _placed(sizes, sources)
+    certain = F.sum(F.col("_mix_whole") * F.col("_mix_size"))
+    due = placed.where("_mix_size > 0").groupBy(F.col("_mix_source").alias("s")).agg(
+        (F.first("_mix_target") - certain).alias("due")).where("due > 0")
+    ranked = placed.where("_mix_place is not null")
+    sources = _stored(_with(sources, _cut(ranked, due), cut="cut", gap="gap"), "mix-cuts")
+
+    beyond = _placed(sizes, sources).where("_mix_place > _mix_cut")
+    gaps = sources.where("_mix_gap > 0").select(F.col("_mix_s").alias("s"), F.col("_mix_gap").alias("due"))
+    later = _cut(beyond.where("_mix_size <= _mix_gap"), gaps)
+    sources = _stored(_with(sources, later, later_cut="cut", later_gap="gap"), "mix-later-cuts")
+
+    # One more document closes the gap if that brings the source nearer to its target.
+    gap = F.coalesce("_mix_later_gap", "_mix_gap")
+    off = F.abs(F.col("_mix_size") - gap)
+    closing = _placed(sizes, sources).where(F.col("_mix_place").isNotNull() & ~_drawn() & (off < gap)) \
+        .groupBy(F.col("_mix_source").alias("s")).agg(F.min(F.struct(off.alias("off"), F.col("_mix_place").alias("place"))).alias("nearest")) \
+        .select("s", "nearest.place")
+    return _stored(_with(sources, closing, closing="place"), "mix-choices")
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE,
-                most: float = MOST_COPIES) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE, most: float = MOST_COPIES,
+                preference: Column | None = None) -> DataFrame:
     """``docs`` with ``mix_size``, ``mix_source_size``, ``mix_target`` and ``mix_copies`` added.
 
-    ``mix_copies`` says how often the mix takes the row, between zero and ``most`` times.  Rows
-    without words are sized 0, and those of a source without any word are not taken.  Repeated rows
+    ``mix_copies`` says how often the mix takes the row, between zero and ``most`` times.  ``preference``, from 0 to 1, says
+    which documents of a source are taken rather than others; null counts as 0.  By default it rises with the number of words.
+
+    Rows without words are sized 0, and those of a source without any word are not taken.  Repeated rows
     count each on its own; equal rows in one rank are taken together.  Null sources form one source.
     """
-    spark = docs.sparkSession
-    text, source = F.col(text_column), F.col(source_column)
+    text, size = F.col(text_column), F.col("_mix_size")
+    wanted = size / (size + USUAL_WORDS) if preference is None else preference.cast("double")
+    lean = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(wanted, F.lit(0.0)))) * STEPS)
     key = F.struct(random_unit(F.col(id_column), F.xxhash64(text)).alias("unit"),
                    F.xxhash64(text, F.col(id_column)).alias("tie"))
-    path = scratch_path(spark, "mix-sizes")
-    docs.select(source.alias("source"), word_count(text).alias("size"), key.alias("key")).write.parquet(path)
-    sizes = spark.read.parquet(path)
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets_path = scratch_path(spark, "mix-targets")
-    source_targets(totals, weights, share, most).write.parquet(targets_path)
-    targets = spark.read.parquet(targets_path)
-
-    chance = F.col("target") / F.col("source_size") - _whole()
-    odds = targets.where("source_size > 0").select(
-        F.col("source").alias("o"), (chance / (1 - chance)).alias("inclusion_odds"))
-    unit = F.col("key.unit")
-    ranked = sizes.join(odds.where("inclusion_odds > 0"), F.col("source").eqNullSafe(F.col("o"))).select(
-        "source", "size", _rank(unit, F.col("inclusion_odds")).alias("rank"), F.col("key.tie").alias("tie"))
-    ranked = ranked.withColumn("bin", _bin(F.col("rank")))
-    cuts_path = scratch_path(spark, "mix-choices")
-    _cuts(ranked, targets).write.parquet(cuts_path)
-    cuts = spark.read.parquet(cuts_path)
-
-    named = cuts.select(*[F.col(c).alias(f"_mix_{c}") for c in cuts.columns])
-    ratio = F.col("_mix_target") / F.col("_mix_source_size")
-    part = ratio - F.col("_mix_whole")
-    rank = _rank(F.col("_mix_key.unit"), part / (1 - part))
-    place = F.struct(rank.alias("rank"), F.col("_mix_key.tie").alias("tie"))
-    last = F.coalesce(place <= F.col("_mix_cut"), _bin(rank) < F.col("_mix_cut_bin"), F.lit(False)) \
-        | F.coalesce(place == F.col("_mix_closing"), F.lit(False))
-    copies = F.when(F.col("_mix_size") > 0, F.col("_mix_whole") + F.when(part > 1e-12, last).otherwise(False).cast("int"))
-    joined = docs.withColumn("_mix_key", key).withColumn("_mix_size", word_count(text)) \
-        .join(named, source.eqNullSafe(F.col("_mix_s")), "left")
-    return joined.select(
+    rows = docs.withColumn("_mix_source", F.col(source_column)).withColumn("_mix_key", key) \
+        .withColumn("_mix_size", word_count(text)).withColumn("_mix_lean", lean)
+    sizes = _stored(rows.select("_mix_source", "_mix_key", "_mix_size", "_mix_lean"), "mix-sizes")
+    placed = _placed(rows, _sources(sizes, weights, share, most))
+    drawn = _drawn() | F.coalesce(F.col("_mix_place") == F.col("_mix_closing"), F.lit(False))
+    return placed.select(
         *[F.col(f"`{c}`") for c in docs.columns], F.col("_mix_size").alias("mix_size"),
         F.coalesce(F.col("_mix_source_size"), F.lit(0)).cast("long").alias("mix_source_size"),
         F.coalesce(F.col("_mix_target"), F.lit(0.0)).alias("mix_target"),
-        F.coalesce(copies, F.lit(0)).cast("int").alias("mix_copies"))
-
-
-def _rank(unit: Column, inclusion_odds: Column) -> Column:
-    """Random odds over inclusion odds, the order in which documents are drawn."""
-    return unit / (1 - unit) / inclusion_odds
-
-
-def _bin(rank: Column) -> Column:
-    return F.floor(rank / (1 + rank) * RANK_BINS).cast("int")
+        F.coalesce(F.col("_mix_whole") + drawn.cast("int"), F.lit(0)).cast("int").alias("mix_copies"))
 
 
 def repeated_documents(docs: DataFrame, **columns) -> DataFrame:

@@ -3,8 +3,8 @@
 Every document is tokenized and closed with an end id, then cut by the binary
 form of its length: as many pieces of the full sequence length as fit, then one
 piece for each set bit of the rest, longest first.  Each piece is a sequence of
-its own, so no sequence crosses documents and none needs padding: a trainer
-draws each batch from one length bucket.  Nothing is shuffled.
+its own, so no sequence crosses documents and none needs padding.  Each task hands its sequences
+over in buckets of equal length, from which a trainer draws its batches.  Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_LENGTH) -> list[int]:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
                    longest: int = SEQUENCE_LENGTH, end_id: int = END_ID, keep_ids: bool = True) -> DataFrame:
-    """One row per piece, which is also one sequence.
+    """One row per piece, which is also one sequence; in each partition, those of one length follow each other.
 
     Columns: ``doc_id``, ``start`` and ``length`` (the piece within its document's ids), ``ids``
     (little-endian unsigned 32-bit integers), ``ids_crc32``, ``doc_tokens`` and ``sequence_id``.
@@ -161,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     pieces = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(pack, PIECES_DDL)
     # A task counts its own sequences; with its partition number the ids are unique in the whole table.
     numbered = F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("sequence")
-    return pieces.withColumn("sequence_id", numbered).drop("sequence")
+    return pieces.withColumn("sequence_id", numbered).drop("sequence").sortWithinPartitions("length", "sequence_id")
 
 
 def write_length_buckets(pieces: DataFrame, path: str) -> None:

@@ -185,6 +185,8 @@ def test_packing_round_trip(spark, odd_texts):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(ids, "<u4").tolist() == want
     assert len({p.sequence_id for p in pieces}) == len(pieces)
+    stored = [p.length for p in packing.pack_documents(table(spark, texts).coalesce(1), path).collect()]
+    assert stored == sorted(p.length for p in pieces)
     assert all(p.length & (p.length - 1) == 0 and p.length <= 4096 and p.ids_crc32 == zlib.crc32(p.ids) for p in pieces)
 
 
@@ -215,6 +217,29 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.repeated_documents(docs).count() == sum(r.mix_copies for r in rows)
 
 
+def test_mixing_prefers_some_documents_of_a_source(spark):
+    docs = table(spark, [prose(i, 20) for i in range(900)], [["a", "b"][i % 3 == 0] for i in range(900)])
+    # Source b has a third of the words and may take a quarter of 1.5 times all words: more than once each.
+    rows = mixing.mix_sources(docs, preference=F.when(F.col("doc_id") < 450, 1.0)).collect()
+    for source, ratio in (("a", 1.5 * 3 / 4 * 3 / 2), ("b", 1.5 / 4 * 3)):
+        liked, others = ([r.mix_copies for r in rows if r.source == source and (r.doc_id < 450) == side] for side in (True, False))
+        spread = min(ratio, 2 - ratio)
+        # Copies by inclusion odds: half the spread above and below the average.
+        assert abs(np.mean(liked) - ratio - spread / 2) < 0.12 and abs(np.mean(others) - ratio + spread / 2) < 0.12
+        assert abs(np.mean(liked + others) - ratio) < 0.01
+    # By default longer texts come first: here 0.52 copies of each on average, and 0.29 of the short ones.
+    lengths = table(spark, [prose(i, 40 if i % 2 else 400) for i in range(400)], ["a"] * 400)
+    rows = mixing.mix_sources(lengths, share=0.5).collect()
+    assert sum(r.mix_copies for r in rows if r.mix_size > 100) > 1.3 * sum(r.mix_copies for r in rows if r.mix_size < 100)
+
+
+def test_mixing_passes_over_texts_too_long_for_the_words_still_due(spark):
+    docs = table(spark, [prose(i, 3000 if i % 10 == 0 else 30) for i in range(200)], ["a"] * 200)
+    for share in (0.11, 0.3, 0.57, 1.2):
+        rows = mixing.mix_sources(docs, share=share).collect()
+        assert abs(sum(r.mix_size * r.mix_copies for r in rows) - rows[0].mix_target) <= 30
+
+
 def test_quality_model_learns_held_out_texts(spark):
     good = [prose(i, 40) for i in range(150)]
     bad = [" ".join(w + "***" for w in prose(1000 + i, 40).split()) for i in range(150)]
@@ -237,6 +262,8 @@ def test_language_spans(spark):
     middle = len(north[0])
     assert rows[0].spans == f"no:0:{middle},so:{middle + 1}:{middle + 1 + len(south[1])}"
     assert [r.lang_pred for r in rows[1:]] == ["so", "und", "und"]
+    rare = spark.createDataFrame([(i, north[i % 60], "no") for i in range(3000)] + [(i, south[i], "so") for i in range(3)], "id long, text string, lang string")
+    assert language_spans.train(rare, max_rows=60).languages == ["no", "so"]
     rng = np.random.default_rng(0)
     for _ in range(100):  # the best sum by dynamic programming without back pointers
         scores = rng.normal(0, 3, (rng.integers(1, 30), 3))
