@@ -45,8 +45,8 @@ def refit_models(spark: SparkSession, tables_dir: str, models_root: str | None =
                  targets: list[str] | None = None, subsets: list[str | None] | None = None) -> DataFrame:
     """Retrain and save the six classifiers; one summary row per target and subset.
 
-    The training table is read once and cached for all fits.  The fits are
-    small, latency-bound Spark ML jobs, so they run concurrently.
+    The training table is read once and cached for all fits, and one aggregation counts the terms and
+    labels of all models.  The fits are small, latency-bound Spark ML jobs, so they run concurrently.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -54,17 +54,18 @@ def refit_models(spark: SparkSession, tables_dir: str, models_root: str | None =
     targets = targets or M.TARGETS
     subsets = M.SUBSETS if subsets is None else subsets
     base = training_rows(spark, tables_dir).cache()
+    jobs = [(t, s) for t in targets for s in subsets]
+    counts = M.count_terms(base, jobs)
 
     def fit(job):
         target, subset = job
-        rows = M.training_subset(base, target, subset)
-        model = M.train(rows, target, tag=f"{target.lower()}_{M.subset_label(subset).lower()}")
+        model = M.train(M.training_subset(base, target, subset), target, counts=counts[job],
+                        tag=f"{target.lower()}_{M.subset_label(subset).lower()}")
         path = M.save(model, M.model_path(root, target, subset))
-        summary = (target, M.subset_label(subset), rows.count(), sorted(M.model_labels(model)),
+        summary = (target, M.subset_label(subset), counts[job].rows, sorted(M.model_labels(model)),
                    M.vocabulary_size(model))
         return job, path, summary
 
-    jobs = [(t, s) for t in targets for s in subsets]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         results = list(pool.map(fit, jobs))
     base.unpersist()

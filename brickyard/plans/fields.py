@@ -145,7 +145,10 @@ def aligned_fields_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_derived_tables(jurisdiction: DataFrame, dwellings: DataFrame, month: DataFrame,
                          unit_group: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Inner-join the four derived field tables of one combination on the row key."""
+    """Inner-join the four derived field tables of one combination on the row key.
+
+    Tables stored in buckets of that key (``brickyard.sources.store.write_bucketed``) are joined without a shuffle.
+    """
     keys = keys or ["partition_key", "row_id"]
     out = V.align_tables([jurisdiction, dwellings, month, unit_group], keys)
     return out.select(*keys, "jurisdiction", "state", "state_fips", "county_fips",

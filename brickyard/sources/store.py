@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,31 @@ def write_partitions(df: DataFrame, root: str, partition_cols: list[str] | str,
      .partitionBy(*cols).parquet(root))
 
 
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int | None = None) -> DataFrame:
+    """Store rows in buckets of their keys and return the stored table.
+
+    Tables with the same keys and number of buckets (by default that of shuffle partitions) are joined on the keys without
+    moving a row, however often they are joined.  :func:`read_bucketed` opens such a folder in another session.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name = f"bucketed_{uuid.uuid4().hex}"
+    # Each task holds one whole bucket, so a bucket is one file.
+    (df.repartition(buckets, *keys).write.format("parquet").option("path", path)
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
+def read_bucketed(spark: SparkSession, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """A folder written by :func:`write_bucketed`, with the keys and number of buckets it was written with."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    by = ", ".join(f"`{k}`" for k in keys)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS "
+              f"LOCATION '{location}'")
+    return spark.table(name)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

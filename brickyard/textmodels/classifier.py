@@ -3,31 +3,34 @@
 Features follow the usual smoothed TF-IDF: terms are lower-cased maximal
 runs of two or more word characters, ``idf = ln((1 + n) / (1 + df)) + 1`` and
 each document vector is scaled to unit L2 length.  Spark's ``IDF`` leaves out
-the ``+ 1``, so the fitted IDF vector is shifted by one and applied with
-``ElementwiseProduct``.  The classifier is multinomial (binomial for two
+the ``+ 1``, so the weights are applied with ``ElementwiseProduct``.  The classifier is multinomial (binomial for two
 labels) logistic regression with an L2 penalty of ``C = 1`` on the summed
 loss, which is ``regParam = 1 / (C * rows)`` on Spark's averaged loss, no
 feature standardisation and at most 100 iterations.  Labels are indexed in
 alphabetical order.
 
+Vocabularies, document counts and labels of any number of models come from one
+pass over the training rows (:func:`count_terms`), so a fit only has to run the regression.
+
 A fitted model is a ``PipelineModel``: it is saved and loaded with Spark ML
 persistence, and scoring is a narrow JVM-side transform with no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 import os
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (IDF, CountVectorizer, ElementwiseProduct, IndexToString,
-                                Normalizer, RegexTokenizer, StringIndexer)
+from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, IndexToString,
+                                Normalizer, RegexTokenizer, StringIndexerModel)
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TERM_PATTERN = r"(?U)\w\w+"
-MAX_VOCABULARY = 1 << 30
 SHARED_TERMS = "_terms"
 
 TARGETS = ["Category", "Type", "Class"]
@@ -40,14 +43,21 @@ def subset_label(subset: str | None) -> str:
     return "None" if subset is None else subset
 
 
+def in_subset(target: str, subset: str | None = None, subset_field: str | None = SUBSET_FIELD,
+              text: str = TEXT_FIELD) -> Column:
+    """Whether a row has a text and a target and is of the city (case-insensitive, null never matches)."""
+    known = F.col(text).isNotNull() & F.col(target).isNotNull()
+    if subset is None:
+        return known
+    if not subset_field:
+        raise ValueError("a subset needs a subset field")
+    return known & F.coalesce(F.lower(F.col(subset_field)) == subset.lower(), F.lit(False))
+
+
 def training_subset(rows: DataFrame, target: str, subset: str | None = None,
                     subset_field: str | None = SUBSET_FIELD, text: str = TEXT_FIELD) -> DataFrame:
-    """Rows of one city (case-insensitive, null never matches), text and target, no nulls."""
-    if subset is not None:
-        if not subset_field:
-            raise ValueError("a subset needs a subset field")
-        rows = rows.where(F.lower(F.col(subset_field)) == subset.lower())
-    return rows.select(text, target).dropna()
+    """Text and target of the rows of one city, or of all rows, without nulls."""
+    return rows.where(in_subset(target, subset, subset_field, text)).select(text, target)
 
 
 def tokenizer(text: str, out: str) -> RegexTokenizer:
@@ -55,17 +65,36 @@ def tokenizer(text: str, out: str) -> RegexTokenizer:
                           toLowercase=True, minTokenLength=1)
 
 
-def fit_tfidf(docs: DataFrame, text: str, tag: str):
-    """Fit vocabulary and smoothed IDF; returns the stages and the fitted vocabulary model."""
-    tok = tokenizer(text, f"{tag}_terms")
-    tokens = tok.transform(docs)
-    cv = CountVectorizer(inputCol=f"{tag}_terms", outputCol=f"{tag}_tf", vocabSize=MAX_VOCABULARY, minDF=1.0)
-    cv_model = cv.fit(tokens)
-    idf_model = IDF(inputCol=f"{tag}_tf", outputCol=f"{tag}_idf_raw").fit(cv_model.transform(tokens))
-    shifted = DenseVector([v + 1.0 for v in idf_model.idf.toArray()])
-    scale = ElementwiseProduct(scalingVec=shifted, inputCol=f"{tag}_tf", outputCol=f"{tag}_tfidf")
-    norm = Normalizer(p=2.0, inputCol=f"{tag}_tfidf", outputCol=f"{tag}_features")
-    return [tok, cv_model, scale, norm], cv_model, idf_model
+@dataclass(frozen=True)
+class TermCounts:
+    """What the features and labels of one classifier follow from."""
+
+    rows: int
+    labels: list[str]
+    documents: dict[str, int]  # how many of the rows hold a term, the most frequent terms first
+
+    def idf(self) -> DenseVector:
+        return DenseVector([math.log((1 + self.rows) / (1 + n)) + 1 for n in self.documents.values()])
+
+
+def count_terms(rows: DataFrame, jobs: list[tuple[str, str | None]], text: str = TEXT_FIELD) -> dict[tuple[str, str | None], TermCounts]:
+    """The counts of every ``(target, subset)``, whose texts are split and counted once for all of them.
+
+    Vocabularies come to Spark's driver, since the fitted models hold them.
+    """
+    member = [in_subset(target, subset, text=text) for target, subset in jobs]
+    named = [f"_in_{i}" for i in range(len(jobs))]
+    labels = [F.sort_array(F.collect_set(F.when(m, F.col(target).cast("string")))) for m, (target, _) in zip(member, jobs)]
+    totals = rows.agg(*[F.count_if(m).alias(f"n_{i}") for i, m in enumerate(member)],
+                      *[c.alias(f"labels_{i}") for i, c in enumerate(labels)]).first()
+    texts = rows.where(F.col(text).isNotNull()).select(text, *[m.alias(n) for m, n in zip(member, named)])
+    terms = tokenizer(text, SHARED_TERMS).transform(texts).select(F.explode(F.array_distinct(SHARED_TERMS)).alias("term"), *named)
+    counts = terms.groupBy("term").agg(*[F.count_if(n).alias(n) for n in named]).collect()
+    found = {}
+    for i, job in enumerate(jobs):
+        documents = sorted(((r["term"], r[named[i]]) for r in counts if r[named[i]]), key=lambda tn: (-tn[1], tn[0]))
+        found[job] = TermCounts(totals[f"n_{i}"], totals[f"labels_{i}"], dict(documents))
+    return found
 
 
 def term_table(docs: DataFrame, text: str = TEXT_FIELD) -> DataFrame:
@@ -83,25 +112,31 @@ def term_table(docs: DataFrame, text: str = TEXT_FIELD) -> DataFrame:
 
 
 def train(rows: DataFrame, target: str, text: str = TEXT_FIELD, tag: str | None = None,
-          c: float = 1.0, max_iter: int = 100) -> PipelineModel:
-    """Fit TF-IDF and logistic regression on ``text`` -> ``target`` (string labels)."""
+          c: float = 1.0, max_iter: int = 100, counts: TermCounts | None = None) -> PipelineModel:
+    """Fit TF-IDF and logistic regression on ``text`` -> ``target`` (string labels).
+
+    ``counts`` are those of ``rows`` if the caller has them; otherwise they are taken here.
+    """
     tag = tag or target.lower()
-    docs = rows.select(text, target).dropna()
-    n = docs.count()
-    if n == 0:
+    docs = training_subset(rows, target, text=text)
+    counts = counts or count_terms(docs, [(target, None)], text)[target, None]
+    if not counts.rows:
         raise ValueError(f"no training rows for {target}")
-    stages, _, _ = fit_tfidf(docs, text, tag)
-    indexer = StringIndexer(inputCol=target, outputCol=f"{tag}_label", stringOrderType="alphabetAsc")
-    lr = LogisticRegression(featuresCol=f"{tag}_features", labelCol=f"{tag}_label",
-                            predictionCol=f"{tag}_index", probabilityCol=f"{tag}_probability",
-                            rawPredictionCol=f"{tag}_raw", regParam=1.0 / (c * n), elasticNetParam=0.0,
-                            standardization=False, maxIter=max_iter, family="auto", fitIntercept=True)
-    pipeline = Pipeline(stages=[*stages, indexer, lr])
-    fitted = pipeline.fit(docs)
-    labels = fitted.stages[-2].labels
-    to_label = IndexToString(inputCol=f"{tag}_index", outputCol=f"{tag}_predicted", labels=labels)
+    features = [
+        tokenizer(text, f"{tag}_terms"),
+        CountVectorizerModel.from_vocabulary(list(counts.documents), f"{tag}_terms", f"{tag}_tf"),
+        ElementwiseProduct(scalingVec=counts.idf(), inputCol=f"{tag}_tf", outputCol=f"{tag}_tfidf"),
+        Normalizer(p=2.0, inputCol=f"{tag}_tfidf", outputCol=f"{tag}_features"),
+    ]
+    indexer = StringIndexerModel.from_labels(counts.labels, target, f"{tag}_label")
+    regression = LogisticRegression(featuresCol=f"{tag}_features", labelCol=f"{tag}_label",
+                                    predictionCol=f"{tag}_index", probabilityCol=f"{tag}_probability",
+                                    rawPredictionCol=f"{tag}_raw", regParam=1.0 / (c * counts.rows), elasticNetParam=0.0,
+                                    standardization=False, maxIter=max_iter, family="auto", fitIntercept=True)
+    fitted = regression.fit(PipelineModel([*features, indexer]).transform(docs))
     # The label indexer is only needed to fit; the scorer maps indexes back to labels.
-    return PipelineModel(stages=[*fitted.stages[:-2], fitted.stages[-1], to_label])
+    to_label = IndexToString(inputCol=f"{tag}_index", outputCol=f"{tag}_predicted", labels=counts.labels)
+    return PipelineModel([*features, fitted, to_label])
 
 
 def predicted_column(model: PipelineModel) -> str:

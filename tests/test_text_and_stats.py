@@ -72,6 +72,20 @@ def test_classifier_learns_separable_labels_and_reloads(spark, tmp):
     assert sorted(M.model_labels(model)) == ["Fence", "Pool", "Roof"]
 
 
+def test_terms_of_several_models_are_counted_together(spark):
+    rows = [("New roof, new deck", "Roof", "a", "CHICAGO"), ("roof", None, "b", "Chicago"), ("fence of Wood x", "Fence", "b", "Reno"),
+            (None, "Fence", "b", "Chicago"), ("", "Other", None, None), ("roof", "Roof", "a", "chicago")]
+    df = spark.createDataFrame(rows, "DESCRIPTION_processed string, Class string, Type string, CM_Juris_Name string")
+    counts = M.count_terms(df, [("Class", None), ("Class", "Chicago"), ("Type", None)])
+    assert counts["Class", None] == M.TermCounts(4, ["Fence", "Other", "Roof"], {"roof": 2, "deck": 1, "fence": 1, "new": 1, "of": 1, "wood": 1})
+    assert counts["Class", "Chicago"] == M.TermCounts(2, ["Roof"], {"roof": 2, "deck": 1, "new": 1})
+    assert counts["Type", None].rows == 4 and counts["Type", None].documents["roof"] == 3
+    for (target, subset), found in counts.items():
+        alone = {r.term: (r.doc_freq, r.idf) for r in M.term_table(M.training_subset(df, target, subset)).collect()}
+        assert {t: n for t, (n, _) in alone.items()} == found.documents
+        assert np.allclose([alone[t][1] for t in found.documents], found.idf().toArray())
+
+
 def brute_chi2(table):
     obs = np.array(table, dtype=float)
     r, c = obs.shape
