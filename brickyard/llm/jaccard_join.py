@@ -106,11 +106,15 @@ def _points(loads: np.ndarray):
     return run
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of ``a, b`` whose texts have similar sets; the texts are the third and fourth column."""
     for batch in batches:
-        for i, shingles in _texts(batch):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(i, 1), pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))], ["node", "shingles"])
+        kept = []
+        for i in range(batch.num_rows):
+            one, other = shingle_sets([batch.column(2)[i].as_py(), batch.column(3)[i].as_py()])
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            kept.append(shared >= needed_overlap(len(one) + len(other)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 class _Pages:
@@ -230,13 +234,15 @@ def _proposed(pages: DataFrame, only_best: bool) -> DataFrame:
 
 
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The stored pairs whose full sets are similar enough."""
+    """The stored pairs whose full sets are similar enough.
+
+    The texts are brought together and not their sets, which take several times the room once compressed.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles array<long>"), "full-sets")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a") \
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return _stored(both.where(100 * shared >= PERCENT * (F.size("sa") + F.size("sb") - shared)).select("a", "b"), "links")
+    texts = _stored(docs.where("text is not null").join(wanted, "doc_id", "left_semi"), "candidate-texts")
+    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a") \
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b").select("a", "b", "one", "other")
+    return _stored(both.mapInArrow(_similar_texts, "a long, b long"), "links")
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
