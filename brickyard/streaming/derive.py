@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from brickyard.functions import fields as rules
 from brickyard.functions.cells import file_name_of
@@ -15,6 +17,13 @@ from brickyard.sources import store as ST
 from brickyard.sources.ledger import Ledger
 from brickyard.streaming.files import ANY_AGE, run_to_completion
 
+# Keyed state lives in RocksDB, and a checkpoint of it holds only what a trigger changed.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DERIVED_COLUMNS = ["partition_key", "row_id", "jurisdiction", "state", "state_fips", "county_fips",
                    "permit_dwellings", "permit_month", "unit_group"]
 
@@ -68,36 +77,76 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+TAKEN_SCHEMA = T.StructType([
+    T.StructField("partition_key", T.StringType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("last_modified", T.TimestampType()),
+    T.StructField("file_size", T.LongType()),
+])
+
+
+class FirstDelivery(StatefulProcessor):
+    """Hands over the first delivery of a key and remembers that the key is taken.
+
+    Deliveries of one key in a batch pass one by one, and only the earliest (by time, then path) is held.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.taken = handle.getValueState("taken", "taken boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        first = min(rows, key=lambda r: (r["last_modified"], r["file_path"]))
+        if not self.taken.exists():
+            self.taken.update((True,))
+            yield Row(partition_key=key[0], file_path=first["file_path"], last_modified=first["last_modified"],
+                      file_size=first["file_size"])
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
+        self.taken.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
 def incremental_manifest(spark: SparkSession, listing_dir: str, out_root: str, checkpoint: str,
                          ledger: Ledger, pattern: str = C.PERMIT_FILE_PATTERN, max_files: int = 4,
-                         available_now: bool = True):
+                         available_now: bool = True, state_partitions: int = 8):
     """Take each new permit file key from a stream of drop-folder listings exactly once.
 
     ``listing_dir`` receives listing snapshots (``path, modification_time,
     length``) in time order.  Per micro-batch, candidates are the files the
     permit filter keeps with a known canonical key; the first delivery per
-    key (earliest time, then path) is taken, keys the ledger already holds
-    are skipped, the rows are stored by key in ``out_root`` and only then are the
-    keys registered.  A stop between the two repeats the write, which replaces the
-    same keys.
+    key (earliest time, then path) is taken, and its row is stored by key in ``out_root``.
+
+    The keys taken so far are the stream's keyed state, which starts with those that ``ledger`` holds when the stream is
+    first started.  A trigger looks up only the keys it was given, so its cost does not grow with the files seen
+    before.  State is committed with the micro-batch: a stop at any point repeats the last one, which replaces the same
+    keys.  Keys are added to ``ledger`` after their rows are stored, for other jobs to see.  The state is spread over
+    ``state_partitions``, which is fixed by the first start.
     """
-    stream = (spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", max_files)
-              .option("maxFileAge", ANY_AGE)
-              .parquet(listing_dir))
+    # The stream has settings of its own, so that the caller's session keeps its state store and partitions.
+    own = spark.newSession()
+    for name, value in {**STATE_CONF, "spark.sql.shuffle.partitions": str(state_partitions),
+                        "spark.sql.session.timeZone": spark.conf.get("spark.sql.session.timeZone")}.items():
+        own.conf.set(name, value)
+    listing = (own.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", max_files)
+               .option("maxFileAge", ANY_AGE)
+               .parquet(listing_dir))
+    deliveries = C.candidate_files(listing, pattern).select(
+        F.col("partition_name").alias("partition_key"), "file_path", "last_modified", "file_size")
+    known = Ledger(own, ledger.root).keys("cm_raw_files")
+    first = deliveries.groupBy("partition_key").transformWithState(
+        FirstDelivery(), TAKEN_SCHEMA, "Append", "None", initialState=known.groupBy("partition_key"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        cands = C.candidate_files(batch)
-        first = (cands.groupBy("partition_name")
-                 .agg(F.min_by(F.struct("file_path", "last_modified", "file_size"),
-                               F.struct("last_modified", "file_path")).alias("d"))
-                 .select(F.col("partition_name").alias("partition_key"), "d.*"))
-        new = ledger.unseen(first, "cm_raw_files").persist()
-        if not new.isEmpty():
+        # The count goes through the state of every partition once; what follows reads its result from memory.
+        new = batch.persist()
+        if new.count():
             ST.write_partitions(new, out_root, "partition_key")
             ledger.record(new, "cm_raw_files", known_new=True)
         new.unpersist()
 
-    return run_to_completion(stream, process, checkpoint, available_now)
+    return run_to_completion(first, process, checkpoint, available_now)
 
 
 def classify_file_stream(spark: SparkSession, watch_dir: str, models: dict, lemmas: DataFrame,
