@@ -92,7 +92,7 @@ def reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the jobs above, over the input tables as views.
 
-_REGISTER = f"""
+REGISTER_PARTS_SQL = f"""
     named AS (
         SELECT *, CASE WHEN regexp_matches(file_name, {Q.WEEKLY})
                        THEN CAST(try_strptime({Q.canonical_name('file_name')}, 'cm_orig_%Y_%m_%d') AS DATE) END AS week
@@ -108,10 +108,10 @@ _REGISTER = f"""
                reports, first_week, last_week
         FROM ranked WHERE place = 1)"""
 
-PERMIT_REGISTER_SQL = f"WITH {_REGISTER} SELECT * FROM register"
+PERMIT_REGISTER_SQL = f"WITH {REGISTER_PARTS_SQL} SELECT * FROM register"
 
 PERMIT_REPORTING_LAG_SQL = f"""
-WITH {_REGISTER},
+WITH {REGISTER_PARTS_SQL},
     months AS (SELECT {Q.permit_month()} AS permit_month, first_week FROM register WHERE first_week IS NOT NULL),
     lags AS (
         SELECT permit_month, CAST(floor(date_diff('day', CAST(strptime(permit_month || '01', '%Y%m%d') + INTERVAL 1 MONTH AS DATE),

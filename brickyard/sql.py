@@ -7,7 +7,7 @@ statements live beside the jobs they describe.
 
 from __future__ import annotations
 
-from brickyard.plans import catalog, classify, fields, geography, permits, register, survey
+from brickyard.plans import catalog, classify, coverage, fields, geography, permits, register, survey
 
 
 def reference_sql() -> dict[str, str]:
@@ -44,6 +44,9 @@ def reference_sql() -> dict[str, str]:
         "late_permit_reports": permits.LATE_REPORTS_SQL,
         "permit_register": register.PERMIT_REGISTER_SQL,
         "permit_reporting_lag": register.PERMIT_REPORTING_LAG_SQL,
+        "vendor_survey_coverage": coverage.PLACE_COVERAGE_SQL,
+        "survey_nonresponse_estimates": coverage.NONRESPONSE_ESTIMATES_SQL,
+        "permit_month_nowcast": coverage.MONTH_NOWCAST_SQL,
         "permit_geography_match": geography.PERMIT_GEOGRAPHY_MATCH_SQL,
         "melt_survey": survey.MELT_SURVEY_SQL,
         "merge_header": survey.MERGE_HEADER_SQL,
