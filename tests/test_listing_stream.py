@@ -66,3 +66,12 @@ def test_a_stop_before_the_keys_are_recorded_loses_nothing(spark, tmp, stream, m
     taken = stored(spark, out)
     assert sorted(taken.values()) == [("/drop/acme-wk-2024-2.csv", 10), ("/drop/acme-wk-2024-3.csv", 21)]
     assert set(taken) <= {r[0] for r in stream.ledger.keys("cm_raw_files").collect()}
+
+
+def test_a_trigger_takes_at_most_four_new_files_however_many_are_listed(spark, tmp, stream, monkeypatch):
+    listing, record, taken = os.path.join(tmp, "listing"), stream.ledger.record, []
+    deliver(spark, listing, 1, [f"acme-wk-2024-{week}.csv" for week in range(1, 8)])
+    monkeypatch.setattr(stream.ledger, "record", lambda new, *args, **kwargs: (taken.append(new.count()), record(new, *args, **kwargs)))
+    stream()
+    assert sum(taken) == 6 and max(taken) <= 4
+    assert len(stored(spark, os.path.join(tmp, "out"))) == 6
