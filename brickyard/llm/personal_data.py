@@ -7,7 +7,7 @@ each linked to one shared node.  What a pattern matches is fixed to its kind, an
 message passing over these links labels a token that no pattern matches, such as a phone number written without its country
 code, when the same number is recognised elsewhere in the document, however often and however far away it is repeated.
 
-The potentials are log ratios counted on a bounded sample of documents (``SAMPLE_ROWS``), labelled by the patterns.
+The potentials are log ratios counted on all documents, labelled by the patterns.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from brickyard.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-SAMPLE_ROWS = 20_000
 SIMILAR_DIGITS = 7
 STEPS = 12
 DAMPING = 0.3
@@ -125,10 +124,8 @@ def _links(nodes: list[tuple]) -> tuple[list[tuple[int, int]], list[tuple[int, i
     return [(i, i + 1) for i in range(len(nodes) - 1)], alike
 
 
-def learn_potentials(docs: DataFrame, max_rows: int = SAMPLE_ROWS) -> dict:
-    """Shape, sequence and likeness potentials from a sample of ``text`` rows, picked by hash."""
-    share = min(1.0, max_rows / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < round(share * 1_000_000))
+def learn_potentials(docs: DataFrame) -> dict:
+    """Shape, sequence and likeness potentials from all ``text`` rows; each task counts its own, and only sums are collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -149,7 +146,7 @@ def learn_potentials(docs: DataFrame, max_rows: int = SAMPLE_ROWS) -> dict:
             [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()),
              pa.array([seen[k] for k in keys], pa.int64())], ["name", "value", "n"])
 
-    counts = sample.select("text").mapInArrow(count, "name string, value long, n long") \
+    counts = docs.select("text").mapInArrow(count, "name string, value long, n long") \
         .groupBy("name", "value").agg(F.sum("n").alias("n")).collect()
     shapes: dict[str, np.ndarray] = {}
     agree = {"sequence": [1.0, 1.0], "likeness": [1.0, 20.0]}

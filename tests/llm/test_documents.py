@@ -1,6 +1,7 @@
 """Operators on documents against brute-force versions, on small rows made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -302,3 +303,10 @@ def test_license_notices_do_not_depend_on_neighbouring_texts(spark):
     texts = [notice] * 100 + [prose(5, 9) + " " + notice] * 20
     rows = license_windows.license_notices(table(spark, texts).coalesce(1)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(120)) and {r.license for r in rows} == {"GPL-3.0"}
+
+
+def test_personal_data_potentials_count_every_document(spark):
+    # Made-up numbers: each document repeats one, so each adds one link between like tokens.
+    docs = spark.range(30_000).select(F.lit("call 5550001234 or 5550001234").alias("text"))
+    agree = math.exp(personal_data.learn_potentials(docs)["likeness"][0, 0])
+    assert round(1 / (1 - agree)) == 30_000 + 21
