@@ -11,7 +11,7 @@ forest instead, whose trees hold only texts that could be similar:
 1. One pass counts how often shingles fall into each of ``LOADS`` hash ranges.  The counts put all shingles in one order, the
    rarer ranges first; any order is valid, and this one leaves common passages to the end.
 2. Similar documents share one of the first shingles of each.  Documents with equal sets are one node, and the nodes that share such a
-   shingle form a tree.  Trees with the same nodes are kept once.
+   shingle form a tree.  Trees with the same smallest node become one, so that texts with many common shingles meet in few trees.
 3. First each point is compared with one page of its tree and proposes its best partner there, so that a large group of
    copies comes together with one pair per member.
 4. Then pages are compared with each other, but for points already in one component, and every pair within the bound is proposed.
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.llm.near_duplicates import connected_components
@@ -182,23 +182,24 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _forest(nodes: DataFrame) -> DataFrame:
-    """``tree`` and ``node`` of every tree with several nodes; of trees with the same nodes one is kept.
+    """``tree`` and ``node`` of every tree with several nodes.
 
-    Most shingles are in one set only, so these are dropped first.  Both sides of that join read one shuffle of narrow rows.
+    Of two similar sets the smaller one has a common shingle among its first few already (``early``), as it must share more of its
+    shingles.  A node stays with a shingle only if it finds a partner there by that rule and by size.
     """
-    places = nodes.select("node", F.explode("places").alias("tree")).repartition("tree")
-    repeated = places.groupBy("tree").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("tree")
-    places = _stored(places.join(repeated, "tree"), "repeated-places")
-    halves = [F.shiftrightunsigned(F.xxhash64("node", F.lit(salt)), 32) for salt in range(3)]
-    trees = places.groupBy("tree").agg(F.count("*").alias("n"), *[F.sum(h).alias(f"print_{i}") for i, h in enumerate(halves)]) \
-        .groupBy("n", "print_0", "print_1", "print_2").agg(F.min("tree").alias("tree")).select("tree")
-    return places.join(trees, "tree")
+    places = nodes.select("node", F.col("n_shingles").alias("size"), F.posexplode("places").alias("place", "shingle"))
+    early = F.col("place") <= F.col("size") - F.ceil(2 * PERCENT * F.col("size") / (100 + PERCENT))
+    by_size = Window.partitionBy("shingle").orderBy("size", "node")
+    larger, smaller = F.lead("size").over(by_size), F.max(F.when(F.col("early"), F.col("size"))).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    partner = (F.col("early") & (PERCENT * larger <= 100 * F.col("size"))) | (100 * smaller >= PERCENT * F.col("size"))
+    shared = places.select("node", "size", "shingle", early.alias("early")).withColumn("partner", partner).where("partner")
+    return shared.select(F.min("node").over(Window.partitionBy("shingle")).alias("tree"), "node").distinct()
 
 
 def _pages(forest: DataFrame, nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
     """The points of each tree in pages of about ``PAGE``, of trees that still hold several components.
 
-    Components that fill a page have pages of their own, named by ``home``.
+    Components that fill a page have pages of their own, named by ``home``.  A page is ``alone`` if it holds its whole tree.
     """
     component = F.col("node")
     if labels is not None:
@@ -207,13 +208,14 @@ def _pages(forest: DataFrame, nodes: DataFrame, labels: DataFrame | None) -> Dat
     forest = forest.withColumn("component", component)
     counts = forest.groupBy("tree", "component").agg(F.count("*").alias("n"))
     home = F.when(F.col("n") >= PAGE, F.col("component"))
-    sizes = counts.groupBy("tree").agg(F.sum(F.when(F.col("n") < PAGE, F.col("n"))).alias("pooled"), F.count("*").alias("components")) \
-        .where("components > 1").select("tree", "pooled")
+    sizes = counts.groupBy("tree").agg(F.sum(F.when(F.col("n") < PAGE, F.col("n"))).alias("pooled"), F.count("*").alias("components"),
+                                       ((F.max("n") < PAGE) & (F.sum("n") <= PAGE)).alias("alone")) \
+        .where("components > 1").select("tree", "pooled", "alone")
     homes = counts.where(home.isNotNull()).select("tree", "component", F.col("n").alias("own"))
     points = forest.join(sizes, "tree").join(homes, ["tree", "component"], "left").join(nodes.select("node", "n_shingles", "counts"), "node")
     parts = F.ceil(F.coalesce("own", "pooled") / PAGE)
     point = F.struct("node", "component", F.col("n_shingles").alias("size"), "counts")
-    return points.groupBy("tree", F.when(F.col("own").isNotNull(), F.col("component")).alias("home"),
+    return points.groupBy("tree", "alone", F.when(F.col("own").isNotNull(), F.col("component")).alias("home"),
                           F.pmod(F.xxhash64("node"), parts).alias("part")).agg(F.collect_list(point).alias("points"))
 
 
@@ -222,7 +224,7 @@ def _proposed(pages: DataFrame, only_best: bool) -> DataFrame:
     nothing = F.array().cast(f"array<{POINT}>")
     within = pages.where("home is null").select("points", nothing.alias("others"))
     key = F.struct(F.coalesce("home", F.lit(-1)).alias("h"), F.col("home").isNull().alias("p"), F.col("part").alias("n"))
-    keyed = pages.withColumn("key", key)
+    keyed = pages.where("not alone").withColumn("key", key)
     left, right = keyed.alias("l"), keyed.alias("r")
     if only_best:
         right = keyed.where("home is null and part = 0").alias("r")
