@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +88,11 @@ def new_keyed_files(batch: DataFrame, ledger: Ledger, source: str, key) -> list[
                   key=lambda pk: (pk[0].rsplit("/", 1)[-1], pk[0]))
 
 
+def _path_table(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path`` of the few files of a trigger, held in the plan, so that looking at their names starts no task."""
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
 class _WaitingFiles:
     """Files that no trigger has dealt with, taken in order of their names.
 
@@ -118,10 +124,10 @@ def permit_file_stream(spark: SparkSession, watch_dir: str, store_root: str, che
     waiting = _WaitingFiles(watch_dir, ledger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        taken = spark.createDataFrame([(p,) for p in waiting.take(batch.count())], "path string")
+        taken = _path_table(spark, waiting.take(batch.count()))
         new = new_keyed_files(permit_files(taken), ledger, RAW_SOURCE, F.col("partition_key"))
         if new:
-            files = spark.createDataFrame([(p,) for p, _ in new], "path string")
+            files = _path_table(spark, [p for p, _ in new])
             ingest_weekly_files(spark, None, store_root, ledger, encoding, files=files, keys_are_new=True,
                                 file_keys=dict(new))
         ledger.record(taken.withColumnRenamed("path", "partition_key"), TAKEN_FILES, known_new=True)

@@ -94,3 +94,12 @@ def test_ledger_diff_removes_keys_only(spark, tmp):
     diff = spark.createDataFrame([("a", "remove"), ("c", "add")], "partition_key string, action string")
     ledger.apply_diff(diff, "s")
     assert sorted(r.partition_key for r in ledger.keys("s").collect()) == ["b", "c"]
+
+
+def test_looking_up_keys_opens_only_the_files_of_their_source(spark, tmp):
+    ledger = Ledger(spark, os.path.join(tmp, "ledger"))
+    for source in ("a b=1", "other"):
+        ledger.record(spark.createDataFrame([(f"{source} {i}",) for i in range(3)], "partition_key string"), source)
+    keys = ledger.keys("a b=1")
+    assert sorted(r[0] for r in keys.collect()) == ["a b=1 0", "a b=1 1", "a b=1 2"]
+    assert len(keys.inputFiles()) == 1
