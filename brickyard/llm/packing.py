@@ -14,11 +14,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import normalize
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 KEPT = 300_000
+SLICE_CHARS = 1_000_000  # the more texts at a time, the fewer lookups of the same word
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -109,10 +111,17 @@ class WordEncoder:
         self.known.update((s, self._plain(s)) for s in segments)
 
 
-@lru_cache(1)
-def word_encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks find the words that earlier ones have met."""
-    return WordEncoder(definition)
+_ENCODERS: WeakKeyDictionary[Broadcast, WordEncoder] = WeakKeyDictionary()
+
+
+def word_encoder(definition: Broadcast) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks find the words that earlier ones have met.
+
+    It goes with its broadcast, which a worker drops when it turns to another job; its words would else take memory from that job.
+    """
+    if definition not in _ENCODERS:
+        _ENCODERS[definition] = WordEncoder(definition.value)
+    return _ENCODERS[definition]
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_LENGTH) -> list[int]:
@@ -137,12 +146,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value)
+        encoder = word_encoder(definition)
         end = np.array([end_id], "<u4").tobytes()
         sequence = 0
         for batch in batches:
             docs_of_batch = batch.column(0).to_pylist()
-            for first, texts in slices(x.as_py() for x in batch.column(1)):
+            for first, texts in slices((x.as_py() for x in batch.column(1)), SLICE_CHARS):
                 rows = []
                 for doc, ids in zip(docs_of_batch[first:], encoder.encode(texts)):
                     ids, start = ids + end, 0

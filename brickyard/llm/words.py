@@ -1,7 +1,7 @@
 """Texts as numpy arrays: code points, words and word hashes of many documents at once.
 
 Operators that run Python inside Spark tasks share these helpers.  Texts are
-handled in slices of about a million characters, so memory stays bounded
+handled in slices of about 250,000 characters, so memory stays bounded
 however many rows an Arrow batch has; only a single longer text is held whole.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 HASH_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 

@@ -310,3 +310,19 @@ def test_personal_data_potentials_count_every_document(spark):
     docs = spark.range(30_000).select(F.lit("call 5550001234 or 5550001234").alias("text"))
     agree = math.exp(personal_data.learn_potentials(docs)["likeness"][0, 0])
     assert round(1 / (1 - agree)) == 30_000 + 21
+
+
+def test_the_words_of_packing_do_not_stay_in_memory_while_a_worker_does_other_work(spark, odd_texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    packing.pack_documents(table(spark, odd_texts).repartition(8), path).collect()
+
+    def encoders(batches):
+        import gc
+
+        import pyarrow as pa
+        for _ in batches:
+            gc.collect()
+            held = sum(type(x).__name__ == "WordEncoder" for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([held])], ["held"])
+
+    assert {r.held for r in spark.range(0, 32, 1, 16).mapInArrow(encoders, "held long").collect()} == {0}
